@@ -30,7 +30,7 @@ def parse_mdy(col: Column) -> Column:
     """``M/d/yyyy`` text (unpadded or padded) to DATE; NULL when it does not parse."""
     parts = [F.regexp_extract(col, _MDY, i) for i in range(1, 4)]
     ok = col.rlike(_MDY)
-    return F.when(ok, F.try_to_date(F.concat_ws("-", parts[2], F.lpad(parts[0], 2, "0"), F.lpad(parts[1], 2, "0")), F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(F.concat_ws("-", parts[2], F.lpad(parts[0], 2, "0"), F.lpad(parts[1], 2, "0")), "yyyy-MM-dd"))
 
 
 def parse_datetime(col: Column, fmt: str) -> Column:

@@ -43,3 +43,17 @@ FROM mkt_order_items i
 LEFT JOIN mkt_products p ON i.product_id = p.product_id
 LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
 """
+
+
+def write_new_table(df: DataFrame, path: str, table: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at a fresh ``path`` (optionally a catalog table) and read it back.
+
+    Overwrite mode means a rerun after a failure replaces partial output; the
+    caller passes a path that no input of ``df`` reads.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if table:
+        writer.option("path", path).saveAsTable(table)
+    else:
+        writer.save(path)
+    return df.sparkSession.read.parquet(path)

@@ -43,7 +43,15 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
 
     def key(r):
-        return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in r)
+        out = []
+        for v in r:
+            if v is None:
+                out.append((0, 0.0, ""))
+            elif isinstance(v, (int, float)) and not isinstance(v, bool):
+                out.append((1, round(float(v), 6), ""))
+            else:
+                out.append((2, 0.0, str(v)))
+        return tuple(out)
 
     return sorted(rows, key=key)
 
