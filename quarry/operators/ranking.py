@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 _PID = "__pid"
 _MID = "__mid"
 
@@ -28,15 +30,28 @@ def _as_sort(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _ranged_and_tagged(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range-partition and sort once, tag partition id and in-partition index, checkpoint.
+
+    Range boundaries come from a sample whose seed depends on the RDD, so two
+    evaluations of the same plan could choose different boundaries. The tagged
+    rows are therefore written once to the shared checkpoint folder and every
+    later use (partition counts, offsets, the rows themselves) reads that copy;
+    it also survives executor loss without recomputing the sort.
+    """
+    sort = _as_sort(order)
+    ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    return cut_lineage(tagged)
+
+
 def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..N following ``order``, without a single-partition window.
 
     ``order`` should be a total order (end it with a unique column); tied rows
     otherwise get distinct positions in an arbitrary order.
     """
-    sort = _as_sort(order)
-    ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
-    tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    tagged = _ranged_and_tagged(df, order)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: bounded by the partition count, safe to broadcast
     # and to order in a single task.
@@ -183,9 +198,7 @@ def global_cumsum(df: DataFrame, order: Sequence[Column | str], value: str, name
     broadcast) gives the offset, and the running sum inside a partition is a
     window keyed by the partition id, so each window task holds one range.
     """
-    sort = _as_sort(order)
-    ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
-    tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    tagged = _ranged_and_tagged(df, order)
     totals = tagged.groupBy(_PID).agg(F.sum(value).alias("__t"))
     offsets = totals.select(
         _PID,

@@ -28,7 +28,7 @@ def _pairs():
             continue
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             sql = getattr(mod, f"{name.upper()}_SQL", None)
-            if fn.__module__ == modname and sql:
+            if fn.__module__ == modname and sql and not name.startswith("_"):
                 out.append(pytest.param(fn, sql, id=name))
     return out
 
