@@ -72,3 +72,23 @@ def map_upsert(col: Column, other: Column) -> Column:
 def map_remove(col: Column, keys: list) -> Column:
     ks = F.array(*[F.lit(k) for k in keys])
     return F.map_filter(col, lambda k, v: ~F.array_contains(ks, k))
+
+
+def matrix_transpose(m):
+    """Transpose a matrix stored as an (i, j, value) table."""
+    from pyspark.sql import functions as G
+
+    return m.select(G.col("j").alias("i"), G.col("i").alias("j"), "value")
+
+
+def matrix_product(left, right):
+    """Product of two (i, j, value) tables: join on the inner index, sum per cell.
+
+    Sparse cells simply have no row; the join and grouped sum are ordinary
+    shuffles, so the matrices need not fit in one task.
+    """
+    from pyspark.sql import functions as G
+
+    a = left.select(G.col("i"), G.col("j").alias("k"), G.col("value").alias("a"))
+    b = right.select(G.col("i").alias("k"), G.col("j"), G.col("value").alias("b"))
+    return a.join(b, "k").groupBy("i", "j").agg(G.sum(G.col("a") * G.col("b")).alias("value"))

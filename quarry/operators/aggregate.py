@@ -71,3 +71,22 @@ def agg_ratio(df: DataFrame, keys: Sequence[str], num: Column, den: Column, name
 def aggregate_twice(df: DataFrame, keys: Sequence[str], inner: Column, outer_fn=F.avg, name: str = "value") -> DataFrame:
     """Aggregate a derived table: e.g. the mean of per-key totals."""
     return df.groupBy(*[_c(k) for k in keys]).agg(inner.alias("__inner")).agg(outer_fn("__inner").alias(name))
+
+
+def sales_trend(df: DataFrame, ts: str, measure: str, grain: str = "month", by: Sequence[str] = (), name: str = "total") -> DataFrame:
+    """Totals per day, month or year (a DATE period), optionally per category."""
+    from quarry.functions.dates import date_truncate
+
+    return df.groupBy(date_truncate(_c(ts), grain).alias("period"), *[_c(b) for b in by]).agg(
+        F.sum(_c(measure)).alias(name), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def calendar_profile(df: DataFrame, ts: str, measure: str, part: str = "month") -> DataFrame:
+    """Totals by month of year, weekday name or part of the day."""
+    from quarry.functions.dates import day_part, weekday_name
+
+    parts = {"month": F.month(_c(ts)), "weekday": weekday_name(_c(ts)), "day_part": day_part(_c(ts)), "hour": F.hour(_c(ts))}
+    return df.groupBy(parts[part].alias(part)).agg(
+        F.sum(_c(measure)).alias("total"), F.avg(_c(measure)).alias("mean"), F.count(F.lit(1)).alias("rows")
+    )

@@ -171,3 +171,18 @@ def profile_duplicates(df: DataFrame) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that occur on more than one row, with their row count."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+
+
+def describe_all(df: DataFrame) -> DataFrame:
+    """Numeric and text summaries in one long table (absent fields are NULL)."""
+    num = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    txt = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    parts = []
+    if num:
+        parts.append(describe_numeric(df, num))
+    if txt:
+        parts.append(describe_categorical(df, txt))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

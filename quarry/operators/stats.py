@@ -244,3 +244,20 @@ def anova_oneway(df: DataFrame, value: str, group: str, by: Sequence[str] = (),
 def significance(p: Column, alpha: float = 0.05) -> Column:
     """Reject the null hypothesis when ``p < alpha``."""
     return p < F.lit(alpha)
+
+
+def empirical_distribution(df: DataFrame, col: str) -> DataFrame:
+    """Per distinct non-NULL value: count, probability mass and cumulative distribution.
+
+    Counts are one grouped aggregate; the running sum over values uses the
+    distributed cumulative sum, so many distinct values are not ordered in one task.
+    """
+    from quarry.operators.ranking import global_cumsum
+
+    counts = df.filter(_c(col).isNotNull()).groupBy(_c(col).alias("value")).agg(F.count(F.lit(1)).alias("count"))
+    total = counts.agg(F.sum("count").alias("__total"))
+    cum = global_cumsum(counts, [F.col("value").asc()], "count", "__cum")
+    t = F.col("__total").cast("double")
+    return cum.crossJoin(F.broadcast(total)).select(
+        "value", "count", (F.col("count") / t).alias("pmf"), (F.col("__cum") / t).alias("cdf")
+    )

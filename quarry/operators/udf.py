@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 def apply_scalar(col: Column, fn: Callable[[pd.Series], pd.Series], return_type: str) -> Column:
     """One value to one value, vectorized over Arrow batches."""
-    return F.pandas_udf(fn, return_type)(col)
+    def per_batch(values: pd.Series) -> pd.Series:
+        return fn(values)
+
+    return F.pandas_udf(per_batch, return_type)(col)
 
 
 def apply_aggregate(df: DataFrame, by: Sequence[str], col: str, fn: Callable[[pd.Series], object], return_type: str, name: str) -> DataFrame:
     """One group to one value (grouped-aggregate pandas UDF)."""
-    udf = F.pandas_udf(fn, return_type)
+    def reduce_group(values: pd.Series) -> float:
+        return fn(values)
+
+    udf = F.pandas_udf(reduce_group, return_type)
     return df.groupBy(*by).agg(udf(F.col(col)).alias(name))
 
 

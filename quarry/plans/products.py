@@ -84,6 +84,14 @@ def products_clean_missing_report(spark: SparkSession, data_dir: str) -> DataFra
     return profile.profile_missing(products_clean_for_eda(spark, data_dir))
 
 
+def _clean_missing_sql() -> str:
+    return "WITH c AS (" + _clean_sql() + "), t AS (SELECT COUNT(*) AS n FROM c) " + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS missing, "
+        f"100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / ANY_VALUE(t.n) AS missing_pct FROM c, t"
+        for c in PRODUCT_COLUMNS
+    )
+
+
 def _clean_sql() -> str:
     fills = []
     for c in PRODUCT_COLUMNS:
@@ -111,3 +119,5 @@ WITH m AS (SELECT product_category_name, quantile_cont(product_weight_g, 0.5) AS
 SELECT p.product_id, p.product_category_name, COALESCE(p.product_weight_g, m.med) AS weight_filled
 FROM mkt_products p LEFT JOIN m ON p.product_category_name IS NOT DISTINCT FROM m.product_category_name
 """
+
+PRODUCTS_CLEAN_MISSING_REPORT_SQL = _clean_missing_sql()

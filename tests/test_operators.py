@@ -205,3 +205,39 @@ def test_histogram_and_kde_laws(spark):
     k = __import__("quarry.operators.chartdata", fromlist=["kde"]).kde(df, "x", 200).orderBy("point").collect()
     step = k[1].x - k[0].x
     assert abs(sum(r.density for r in k) * step - 1.0) < 0.01
+
+
+def test_matrix_product_and_transpose(spark):
+    a = spark.createDataFrame([(0, 0, 1.0), (0, 1, 2.0), (1, 0, 3.0), (1, 1, 4.0)], "i int, j int, value double")
+    from quarry.functions.nested import matrix_product, matrix_transpose
+
+    got = {(r.i, r.j): r.value for r in matrix_product(a, matrix_transpose(a)).collect()}
+    assert got == {(0, 0): 5.0, (0, 1): 11.0, (1, 0): 11.0, (1, 1): 25.0}
+
+
+def test_empirical_distribution_and_describe_all(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (2, None), (None, "b")], "v int, s string")
+    d = {r.value: (r["count"], r.pmf, r.cdf) for r in stats.empirical_distribution(df, "v").collect()}
+    assert d == {1: (1, 1 / 3, 1 / 3), 2: (2, 2 / 3, 1.0)}
+    assert {r.column_name for r in profile.describe_all(df).collect()} == {"v", "s"}
+
+
+def test_trend_and_calendar(spark):
+    from quarry.operators.aggregate import calendar_profile, sales_trend
+
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2021-01-04 09:00:00' AS ts, 2.0 AS x UNION ALL SELECT TIMESTAMP_NTZ'2021-01-31 20:00:00', 3.0")
+    assert [r.total for r in sales_trend(df, "ts", "x", "month").collect()] == [5.0]
+    parts = {r.day_part: r.total for r in calendar_profile(df, "ts", "x", "day_part").collect()}
+    assert parts == {"Pagi": 2.0, "Malam": 3.0}
+
+
+def test_pandas_udf_escape_hatches(spark):
+    from quarry.operators import udf
+
+    df = spark.createDataFrame([(1, 1.0), (1, 3.0), (2, 5.0)], "g int, x double")
+    doubled = df.select(udf.apply_scalar(F.col("x"), lambda s: s * 2, "double").alias("y")).collect()
+    assert sorted(r.y for r in doubled) == [2.0, 6.0, 10.0]
+    med = {r.g: r.m for r in udf.apply_aggregate(df, ["g"], "x", lambda s: float(s.median()), "double", "m").collect()}
+    assert med == {1: 2.0, 2: 5.0}
+    rows = udf.apply_rows(df, lambda p: p.assign(x=p.x + 1), "g int, x double").collect()
+    assert sorted(r.x for r in rows) == [2.0, 4.0, 6.0]
