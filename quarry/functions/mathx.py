@@ -92,22 +92,22 @@ def normal_pdf(x: Column, mean: Column | float = 0.0, std: Column | float = 1.0)
 
 # Coefficients of Wichura's algorithm AS241 (PPND16) for the normal quantile,
 # Applied Statistics 37 (1988): central region a/b, intermediate tail c/d, far tail e/f.
-_AS241_A = [3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3,
+AS241_A = [3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3,
             1.3731693765509461125e4, 4.5921953931549871457e4, 6.7265770927008700853e4,
             3.3430575583588128105e4, 2.5090809287301226727e3]
-_AS241_B = [1.0, 4.2313330701600911252e1, 6.8718700749205790830e2, 5.3941960214247511077e3,
+AS241_B = [1.0, 4.2313330701600911252e1, 6.8718700749205790830e2, 5.3941960214247511077e3,
             2.1213794301586595867e4, 3.9307895800092710610e4, 2.8729085735721942674e4,
             5.2264952788528545610e3]
-_AS241_C = [1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0,
+AS241_C = [1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0,
             3.64784832476320460504e0, 1.27045825245236838258e0, 2.41780725177450611770e-1,
             2.27238449892691845833e-2, 7.74545014278341407640e-4]
-_AS241_D = [1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
+AS241_D = [1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
             1.48103976427480074590e-1, 1.51986665636164571966e-2, 5.47593808499534494600e-4,
             1.05075007164441684324e-9]
-_AS241_E = [6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0,
+AS241_E = [6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0,
             2.96560571828504891230e-1, 2.65321895265761230930e-2, 1.24266094738807843860e-3,
             2.71155556874348757815e-5, 2.01033439929228813265e-7]
-_AS241_F = [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
+AS241_F = [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
             7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7,
             2.04426310338993978564e-15]
 
@@ -124,11 +124,11 @@ def normal_ppf(p: Column) -> Column:
     p = p.cast("double")
     q = p - 0.5
     r_c = F.lit(0.180625) - q * q
-    central = q * _poly(_AS241_A, r_c) / _poly(_AS241_B, r_c)
+    central = q * _poly(AS241_A, r_c) / _poly(AS241_B, r_c)
     tail_p = F.when(q < 0, p).otherwise(1.0 - p)
     r = F.sqrt(-F.log(tail_p))
-    mid = _poly(_AS241_C, r - 1.6) / _poly(_AS241_D, r - 1.6)
-    far = _poly(_AS241_E, r - 5.0) / _poly(_AS241_F, r - 5.0)
+    mid = _poly(AS241_C, r - 1.6) / _poly(AS241_D, r - 1.6)
+    far = _poly(AS241_E, r - 5.0) / _poly(AS241_F, r - 5.0)
     tail = F.when(r <= 5.0, mid).otherwise(far)
     tail = F.when(q < 0, -tail).otherwise(tail)
     val = F.when(F.abs(q) <= 0.425, central).otherwise(tail)

@@ -68,7 +68,7 @@ def _pair_masked(x: str, y: str) -> tuple[Column, Column]:
 
 def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sample covariance of every ordered pair over rows where both exist; long form."""
-    return _pair_matrix(df, cols, with_cov=True, with_r=False)
+    return pair_matrix(df, cols, with_cov=True, with_r=False)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -78,10 +78,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     than two rows remain; the diagonal is exactly 1 otherwise. One aggregate
     computes all pairs (``corr`` itself would fail on a constant column).
     """
-    return _pair_matrix(df, cols, with_cov=False, with_r=True)
+    return pair_matrix(df, cols, with_cov=False, with_r=True)
 
 
-def _pair_matrix(df: DataFrame, cols: Sequence[str], with_cov: bool, with_r: bool) -> DataFrame:
+def pair_matrix(df: DataFrame, cols: Sequence[str], with_cov: bool, with_r: bool) -> DataFrame:
     aggs = []
     pairs = []
     for i, x in enumerate(cols):

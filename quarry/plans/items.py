@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.mathx import _AS241_A, _AS241_B, _AS241_C, _AS241_D, _AS241_E, _AS241_F
+from quarry.functions.mathx import AS241_A, AS241_B, AS241_C, AS241_D, AS241_E, AS241_F
 from quarry.operators import chartdata, clean, features, stats
 from quarry.operators.ranking import global_cumsum
 from quarry.operators.sampling import train_test_split
@@ -135,7 +135,7 @@ SELECT 'freight_value', flo, fhi,
 def item_covariance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample covariance and Pearson r of price, freight and line total; 9 ordered pairs."""
     base = _items_with_total(spark, data_dir)
-    m = stats._pair_matrix(base, ["price", "freight_value", "total"], with_cov=True, with_r=True)
+    m = stats.pair_matrix(base, ["price", "freight_value", "total"], with_cov=True, with_r=True)
     return m.withColumn("correlated", (F.abs(F.col("r")) >= 0.8) & (F.col("x") != F.col("y")))
 
 
@@ -163,9 +163,9 @@ def _ppf_sql(p: str) -> str:
     q = f"(({p}) - 0.5)"
     rc = f"(0.180625 - {q} * {q})"
     r = f"sqrt(-ln(CASE WHEN {q} < 0 THEN ({p}) ELSE 1.0 - ({p}) END))"
-    central = f"{q} * ({poly(_AS241_A, rc)}) / ({poly(_AS241_B, rc)})"
-    mid = f"({poly(_AS241_C, r + ' - 1.6')}) / ({poly(_AS241_D, r + ' - 1.6')})"
-    far = f"({poly(_AS241_E, r + ' - 5.0')}) / ({poly(_AS241_F, r + ' - 5.0')})"
+    central = f"{q} * ({poly(AS241_A, rc)}) / ({poly(AS241_B, rc)})"
+    mid = f"({poly(AS241_C, r + ' - 1.6')}) / ({poly(AS241_D, r + ' - 1.6')})"
+    far = f"({poly(AS241_E, r + ' - 5.0')}) / ({poly(AS241_F, r + ' - 5.0')})"
     tail = f"(CASE WHEN {r} <= 5.0 THEN {mid} ELSE {far} END)"
     return f"(CASE WHEN abs({q}) <= 0.425 THEN {central} WHEN {q} < 0 THEN -{tail} ELSE {tail} END)"
 
