@@ -46,12 +46,12 @@ LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
 
 
 def write_new_table(df: DataFrame, path: str, table: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at a fresh ``path`` (optionally a catalog table) and read it back.
+    """Write ``df`` as Parquet at a new ``path`` (optionally a catalog table) and read it back.
 
-    Overwrite mode means a rerun after a failure replaces partial output; the
-    caller passes a path that no input of ``df`` reads.
+    The write fails if ``path`` already exists, so nothing written before is
+    ever removed; a rerun writes to a fresh folder.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("errorifexists").format("parquet")
     if table:
         writer.option("path", path).saveAsTable(table)
     else:

@@ -3,6 +3,8 @@ running customer totals."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,30 +30,27 @@ def _run(query_writer, available_now: bool = True):
     return q
 
 
-def _overwrite_batch_dir(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder; a replayed batch overwrites it."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-
 def retail_stream_ingest_run(
     spark: SparkSession, folder: str, output: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Parse invoice times, derive revenue, and split good rows from unparsable ones.
 
-    Good rows go to ``output``, unparsable ones to ``output + '_quarantine'``
-    with the raw text; both are written per batch id, so a batch replayed after
-    a failure replaces its own files.
+    Good rows go to ``output``, unparsable ones (with the raw text) to
+    ``output + '_quarantine'``. Both use Spark's file sink, whose metadata log
+    makes each batch visible exactly once: a batch replayed after a stop is
+    committed once and files of failed attempts are never read.
     """
     src = stream_table(spark, folder, "retail_lines", max_files)
     parsed = src.withColumn("__ts", dates.parse_mdy_hm(F.col("invoice_date")))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        good = with_time_and_revenue(batch.filter(F.col("__ts").isNotNull()).drop("__ts"))
-        bad = batch.filter(F.col("__ts").isNull()).drop("__ts").withColumn("reason", F.lit("unparsable invoice_date"))
-        _overwrite_batch_dir(good, output, batch_id)
-        _overwrite_batch_dir(bad, output + "_quarantine", batch_id)
-
-    _run(parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
+    good = with_time_and_revenue(parsed.filter(F.col("__ts").isNotNull()).drop("__ts"))
+    bad = parsed.filter(F.col("__ts").isNull()).drop("__ts").withColumn("reason", F.lit("unparsable invoice_date"))
+    q1 = good.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/lines").trigger(availableNow=True).start(output)
+    q2 = (
+        bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
+        .trigger(availableNow=True).start(output + "_quarantine")
+    )
+    q1.awaitTermination()
+    q2.awaitTermination()
 
 
 def retail_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,11 +66,41 @@ _RETAIL_OUT_DDL = (
 )
 
 
-def _complete_mode_to_table(agg: DataFrame, output: str, checkpoint: str) -> None:
-    """Keep an aggregate in the state store and rewrite the small result each batch."""
+def _append_batch(batch: DataFrame, output: str, batch_id: int) -> None:
+    """Append one micro-batch tagged with its batch id and a fresh attempt id.
+
+    Appends never remove files. A batch replayed after a stop lands again
+    under a new attempt id; readers keep one attempt per batch.
+    """
+    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
+        "attempt", F.lit(uuid.uuid4().hex)
+    ).write.mode("append").parquet(output)
+
+
+def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
+    """Rows of the newest batch (one attempt of it) from a complete-mode change log."""
+    log = spark.read.parquet(output)
+    last = log.agg(F.max(F.struct("batch_id", "attempt")).alias("__m")).select("__m.batch_id", "__m.attempt")
+    return log.join(F.broadcast(last), ["batch_id", "attempt"]).drop("batch_id", "attempt")
+
+
+def latest_per_key(spark: SparkSession, output: str, key: str) -> DataFrame:
+    """Current row per ``key`` from an update-mode change log (merge on read).
+
+    A grouped ``max_by`` on (batch_id, attempt): partial aggregation keeps one
+    candidate per key and partition, so keys with many updates stay cheap.
+    """
+    log = spark.read.parquet(output)
+    cols = [c for c in log.columns if c not in ("batch_id", "attempt")]
+    best = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("batch_id", "attempt")).alias("__r"))
+    return best.select("__r.*")
+
+
+def _complete_mode_to_log(agg: DataFrame, output: str, checkpoint: str) -> None:
+    """Keep an aggregate in the state store and append the small full result each batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        _append_batch(batch, output, batch_id)
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(sink).option("checkpointLocation", checkpoint))
 
@@ -89,13 +118,13 @@ def stream_monthly_item_revenue_run(
     agg = items.join(orders, "order_id", "inner").groupBy(
         dates.month_start(F.col("order_purchase_timestamp")).alias("order_month")
     ).agg(F.sum("price").alias("price_sum"), F.avg("price").alias("price_mean"), F.count(F.lit(1)).alias("items"))
-    _complete_mode_to_table(agg, output, checkpoint)
+    _complete_mode_to_log(agg, output, checkpoint)
 
 
 def stream_monthly_item_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_output_dir(spark, "stream_monthly_item_revenue")
     stream_monthly_item_revenue_run(spark, data_dir, data_dir, f"{out}/monthly", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/monthly")
+    return latest_snapshot(spark, f"{out}/monthly")
 
 
 def stream_daily_order_status_run(spark: SparkSession, folder: str, output: str, checkpoint: str, max_files: int | None = None) -> None:
@@ -108,52 +137,28 @@ def stream_daily_order_status_run(spark: SparkSession, folder: str, output: str,
     agg = orders.groupBy(F.to_date("order_purchase_timestamp").alias("order_date"), "order_status").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("delivered_late")
     )
-    _complete_mode_to_table(agg, output, checkpoint)
+    _complete_mode_to_log(agg, output, checkpoint)
 
 
 def stream_daily_order_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_output_dir(spark, "stream_daily_order_status")
     stream_daily_order_status_run(spark, data_dir, f"{out}/daily", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/daily")
-
+    return latest_snapshot(spark, f"{out}/daily")
 
-CUSTOMER_BUCKETS = 64
 
+def stream_rental_customer_totals_run(spark: SparkSession, folder: str, output: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Running totals per customer (state store, update mode) upserted by customer_id.
 
-def upsert_into_buckets(changed: DataFrame, table_path: str, key: str, buckets: int = CUSTOMER_BUCKETS, staging: str | None = None) -> None:
-    """Copy-on-write upsert of ``changed`` rows into a Parquet table bucketed by key hash.
-
-    Only buckets that hold a changed key are rewritten (dynamic partition
-    overwrite). The merged buckets are first written to ``staging`` so the
-    table is never overwritten while being read. Rows carry absolute values, so
-    replaying the same change set gives the same table.
+    Each batch appends the customers whose totals changed (absolute values) to
+    a change log; ``latest_per_key`` reads the current table, so replaying a
+    batch cannot double count.
     """
-    spark = changed.sparkSession
-    changed = changed.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    try:
-        current = spark.read.parquet(table_path)
-        exists = True
-    except Exception:
-        exists = False
-    if exists:
-        touched = changed.select("bucket").distinct()
-        keep = current.join(touched, "bucket", "left_semi").join(changed.select(key), key, "left_anti")
-        merged = keep.unionByName(changed)
-    else:
-        merged = changed
-    stage = staging or table_path + "_staging"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
-
-
-def stream_rental_customer_totals_run(spark: SparkSession, folder: str, output: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Running totals per customer (state store, update mode) upserted into ``output`` by customer_id."""
     pays = stream_table(spark, folder, "rental_payments", max_files)
     agg = pays.groupBy("customer_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("customer_id", "payments", "total", value_segment(F.col("total")).alias("category"))
-        upsert_into_buckets(rows, output, "customer_id", staging=f"{output}_staging/batch_id={batch_id}")
+        _append_batch(rows, output, batch_id)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
 
@@ -161,8 +166,7 @@ def stream_rental_customer_totals_run(spark: SparkSession, folder: str, output:
 def stream_rental_customer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_output_dir(spark, "stream_rental_customer_totals")
     stream_rental_customer_totals_run(spark, data_dir, f"{out}/totals", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/totals").select("customer_id", "payments", "total", "category")
-
+    return latest_per_key(spark, f"{out}/totals", "customer_id").select("customer_id", "payments", "total", "category")
 
 RETAIL_STREAM_INGEST_SQL = """
 SELECT invoice_no, stock_code, description, quantity, try_strptime(invoice_date, '%m/%d/%Y %H:%M') AS invoice_ts,

@@ -49,7 +49,7 @@ def test_retail_stream_resumes_without_loss_or_repeats(spark, sf001, scratch):
     jobs.retail_stream_ingest_run(spark, inbox, out, ck, max_files=1)
     _stage(files[2:], inbox)
     jobs.retail_stream_ingest_run(spark, inbox, out, ck, max_files=1)
-    got = spark.read.parquet(out).drop("batch_id")
+    got = spark.read.parquet(out)
     want = with_time_and_revenue(read_table(spark, sf001, "retail_lines")).filter(F.col("invoice_ts").isNotNull())
     assert _sorted_rows(got) == _sorted_rows(want.select(*got.columns))
     bad = spark.read.parquet(out + "_quarantine").count() if os.path.exists(out + "_quarantine") else 0
@@ -65,7 +65,7 @@ def test_customer_totals_stream_upserts_and_resumes(spark, sf001, scratch):
     jobs.stream_rental_customer_totals_run(spark, inbox, out, ck, max_files=1)
     _stage(files[1:], inbox)
     jobs.stream_rental_customer_totals_run(spark, inbox, out, ck, max_files=1)
-    got = spark.read.parquet(out).select("customer_id", "payments", "total", "category")
+    got = jobs.latest_per_key(spark, out, "customer_id").select("customer_id", "payments", "total", "category")
     assert got.count() == got.select("customer_id").distinct().count()
     want = rental.rental_value_segments(spark, sf001)
     counts = read_table(spark, sf001, "rental_payments").groupBy("customer_id").count()
@@ -82,7 +82,7 @@ def test_daily_status_stream_counts_late_rows_once(spark, sf001, scratch):
     jobs.stream_daily_order_status_run(spark, inbox, out, ck)
     _stage(files[2:], inbox)
     jobs.stream_daily_order_status_run(spark, inbox, out, ck)
-    got = spark.read.parquet(out)
+    got = jobs.latest_snapshot(spark, out)
     assert got.agg(F.sum("orders")).collect()[0][0] == read_table(spark, sf001, "mkt_orders").count()
 
 
@@ -98,9 +98,10 @@ def test_ingest_rerun_replaces_output(spark, sf001, scratch):
 
 
 def test_store_dedupe_writes_new_table_and_rerun_is_same(spark, odd, scratch):
-    path = os.path.join(scratch, "dedup")
-    a = _sorted_rows(store.store_dedupe(spark, odd, path))
-    b = _sorted_rows(store.store_dedupe(spark, odd, path))
+    a = _sorted_rows(store.store_dedupe(spark, odd, os.path.join(scratch, "dedup1")))
+    b = _sorted_rows(store.store_dedupe(spark, odd, os.path.join(scratch, "dedup2")))
+    with pytest.raises(Exception):
+        store.store_dedupe(spark, odd, os.path.join(scratch, "dedup1"))
     assert a == b
     keys = {(r[1], r[4], r[6]) for r in a}
     assert len(keys) == len(a)
