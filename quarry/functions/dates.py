@@ -123,9 +123,9 @@ def day_or_night(col: Column, day_start: int = 6, night_start: int = 18) -> Colu
     return F.when((h >= day_start) & (h < night_start), F.lit("Day")).otherwise(F.lit("Night"))
 
 
-# Parts of the day by starting hour, in the Indonesian labels of the source
-# analyses: morning from 05, midday from 12, afternoon from 15, evening from 18
-# (the evening band wraps past midnight to 05).
+# Parts of the day by starting hour, with Indonesian labels: Pagi (morning) from
+# 05, Siang (midday) from 12, Sore (afternoon) from 15, Malam (evening) from 18;
+# the evening band wraps past midnight to 05.
 DAY_PART_BANDS = [(5, "Pagi"), (12, "Siang"), (15, "Sore"), (18, "Malam")]
 
 
