@@ -29,6 +29,7 @@ from quarry.llm.batches import pieces
 from quarry.session import new_output_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACE_BEFORE_SPACE = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}] "
 #: Distinct words that a task gathers before it passes them on.
 MOST_GATHERED = 500_000
 
@@ -51,12 +52,21 @@ def vocabulary(path: str) -> tuple[tiktoken.Encoding, dict[str, int], pa.Array]:
     return encoder, whole, pa.array(table, pa.large_binary())
 
 
-def _pretokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Number of pre-tokens in each text, the code of each, and the distinct ones by code."""
-    find = regex.compile(PATTERN).findall
-    found = [find(text) for text in texts.to_pylist()]
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    coded = pa.array([word for words in found for word in words], pa.string()).dictionary_encode()
+def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Cut each text before its spaces: number of chunks, the code of each, and the distinct chunks by code.
+
+    No pre-token reaches over such a cut unless other white space stands before the space.
+    A text where it does is one chunk.
+    """
+    whole = pc.match_substring_regex(texts, SPACE_BEFORE_SPACE)
+    lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    first = np.zeros(int(counts.sum()), bool)
+    first[np.cumsum(counts) - counts] = True
+    spaced = pc.binary_join_element_wise(pc.if_else(pa.array(first), "", " "), lists.flatten(), "")
+    uncut = np.zeros(len(first), bool)
+    uncut[(np.cumsum(counts) - counts)[whole.to_numpy(zero_copy_only=False)]] = True
+    coded = pc.replace_with_mask(spaced, pa.array(uncut), texts.filter(whole)).dictionary_encode()
     return counts, coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
 
 
@@ -66,8 +76,8 @@ def _gather(path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
         rows = lambda: pa.record_batch({"part": pa.array(np.full(len(words), part, np.int32)), "word": pa.array(list(words), pa.string())})
         find = regex.compile(PATTERN).findall
         for piece in pieces(batches, "text"):
-            for text in piece["text"].to_pylist():
-                words.update(find(text))
+            for chunk in _chunks(piece["text"])[2]:
+                words.update(find(chunk))
             if len(words) > MOST_GATHERED:
                 words.difference_update(whole)
                 yield rows()
@@ -106,11 +116,16 @@ def _assemble(path: str, folder: str) -> Callable[[Iterable[pa.RecordBatch]], It
         encoder, whole, table = vocabulary(path)
         kind = "<u2" if len(table) <= 65536 else "<u4"
         merged = _known(folder, TaskContext.get().partitionId())
-        single = {word: np.array([rank], kind).tobytes() for word, rank in whole.items()}
-        for piece in pieces(batches, "text"):
-            counts, codes, words = _pretokens(piece["text"])
+        merged.update((word, rank.to_bytes(np.dtype(kind).itemsize, "little")) for word, rank in whole.items())
+        find = regex.compile(PATTERN).findall
+
+        def ids_of(word: str) -> bytes:
             # A partition that was cut differently this time has words that were not gathered for it.
-            ids = [single.get(word) or merged.get(word) or np.array(encoder.encode_ordinary(word), kind).tobytes() for word in words]
+            return merged.get(word) or np.array(encoder.encode_ordinary(word), kind).tobytes()
+
+        for piece in pieces(batches, "text"):
+            counts, codes, chunks = _chunks(piece["text"])
+            ids = [b"".join(map(ids_of, find(chunk))) for chunk in chunks]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(kind).itemsize
             flat, own = np.frombuffer(b"".join(ids), kind), sizes[codes]
             ends = np.cumsum(own)
