@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import groups
+from quarry.llm.blocks import block_pairs
 from quarry.llm.components import connected_components
 from quarry.session import cut_lineage
 
@@ -111,22 +112,8 @@ def embedding_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding:
 
     signed = cut_lineage(distinct.select("node", "label", "copies", "vector").mapInArrow(_sign, "node long, label string, copies long, vector array<double>, signatures array<int>"))
     placed = signed.select("node", "label", F.posexplode("signatures").alias("table", "signature"))
-    bucket = ["label", "table", "signature"]
-    sizes = placed.groupBy(bucket).agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = placed.join(sizes, bucket).select("node", "table", "signature", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-    # Each block meets itself and every other one; a pair of blocks is named by its smaller and larger number.
-    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pair = F.least("block", "with"), F.greatest("block", "with")
-    work = met.join(signed, "node").select(
-        F.xxhash64("label", "table", "signature", *pair).alias("work"),
-        "node",
-        "table",
-        F.when(pair[0] == pair[1], 0).when(F.col("block") == pair[0], 1).otherwise(2).alias("side"),
-        "copies",
-        "vector",
-        "signatures",
-    )
+    met = block_pairs(placed, ["label", "table", "signature"], "node", BLOCK).select("work", "side", "node", "table")
+    work = met.join(signed, "node").select("work", "node", "table", "side", "copies", "vector", "signatures")
     found = cut_lineage(work.repartition("work").sortWithinPartitions("work").mapInArrow(_compare, "node long, other long, weight long"))
     components = connected_components(found.select("node", "other"))
     links = found.groupBy("node").agg(F.sum("weight").alias("others"))

@@ -8,8 +8,8 @@ sets' Jaccard similarity. Sketches that agree in a whole band share a bucket, an
 candidates from the buckets are verified on the full sets.
 
 Large groups stay cheap because a bucket compares its members with its first one
-only. Members that remain outside the first one's component are then compared with
-the others of the bucket, so that no verified link between components is lost.
+only. Where members remain outside the first one's component, all members of the bucket
+are compared in blocks, so that no link between components is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import PIECE_BYTES, U64, hash_strings, mix, pieces, split_words
+from quarry.llm.batches import PIECE_BYTES, U64, groups, hash_strings, mix, pieces, split_words
+from quarry.llm.blocks import block_pairs
 from quarry.llm.components import connected_components
 from quarry.session import cut_lineage
 
@@ -31,8 +32,8 @@ WIDTH = 5
 BANDS, ROWS = 48, 6
 SKETCH = BANDS * ROWS
 LEAST_PERCENT = 75
-#: Two sets that are similar enough differ in more of 128 one-bit coordinates with a probability below 0.00001.
-MOST_BITS_APART = 36
+#: Texts that are compared all with all at once, and bins for their shingles in total.
+BLOCK, MOST_COUNTS = 256, 1 << 23
 
 _STEP = U64(0x9E3779B97F4A7C15)
 
@@ -80,7 +81,7 @@ def sketch_sets(sizes: np.ndarray, hashes: np.ndarray, bins: int = SKETCH) -> np
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, 128-bit digest, 128 one-bit coordinates and bucket of each band, by text."""
+    """Size, 128-bit digest and bucket of each band, by text."""
     for piece in pieces(batches, "text"):
         sizes, hashes = shingle_sets(piece["text"])
         sketch = sketch_sets(sizes, hashes)
@@ -89,18 +90,24 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = np.tile(np.arange(BANDS, dtype=U64), (len(sizes), 1))
         for column in range(ROWS):
             buckets = mix(buckets * _STEP + sketch.reshape(len(sizes), BANDS, ROWS)[:, :, column])
-        bits = np.packbits((mix(sketch[:, :128]) & U64(1)).astype(np.uint8), axis=1).view(np.int64)
         yield pa.record_batch(
             {
                 "doc_id": piece["doc_id"],
                 "n_shingles": pa.array(sizes.astype(np.int64)),
                 **{f"digest{k}": pa.array((total[ends] - total[ends - sizes]).view(np.int64)) for k, total in enumerate(sums)},
-                **{f"bits{k}": pa.array(np.ascontiguousarray(bits[:, k])) for k in range(2)},
                 "buckets": pa.ListArray.from_arrays(np.arange(0, BANDS * len(sizes) + 1, BANDS, dtype=np.int32), buckets.reshape(-1).view(np.int64)),
             }
         )
 
 
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two ascending sets are similar enough."""
+    if 100 * min(len(a), len(b)) < LEAST_PERCENT * max(len(a), len(b), 1):
+        return False
+    common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+    return 100 * common >= LEAST_PERCENT * (len(a) + len(b) - common)
+
+
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are similar enough; equal ``a`` come one after the other."""
     for piece in pieces(batches, "text_b", PIECE_BYTES // 4):
@@ -111,10 +118,7 @@ def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets.append(np.split(hashes, np.cumsum(sizes)[:-1]))
         linked = np.zeros(len(piece), bool)
         for row, (other, b) in enumerate(zip(which, sets[1])):
-            a = sets[0][other]
-            if 100 * min(len(a), len(b)) >= LEAST_PERCENT * max(len(a), len(b), 1):
-                common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
-                linked[row] = 100 * common >= LEAST_PERCENT * (len(a) + len(b) - common)
+            linked[row] = _linked(sets[0][other], b)
         yield pa.record_batch({"a": piece["a"], "b": piece["b"]}).filter(pa.array(linked))
 
 
@@ -124,20 +128,42 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return cut_lineage(with_both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long").distinct())
 
 
-def _left_over(star: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a bucket that its first member does not connect and that may be similar."""
+def _link_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different components in each pair of blocks.
+
+    Shingles are counted in a row of bins for each text. The product of two rows is never
+    below the number of common shingles, so most pairs are ruled out by one matrix product.
+    """
+    for rows in groups(batches, "work"):
+        node, component, side = (rows[name].to_numpy() for name in ("b", "component", "side"))
+        if (component == component[0]).all():
+            continue
+        sizes, hashes = shingle_sets(rows["text"].combine_chunks())
+        bins = 1 << int(np.log2(max(64, min(16 * sizes.max(), MOST_COUNTS // len(rows)))))
+        place = np.repeat(np.arange(len(rows)), sizes) * bins + (hashes % U64(bins)).astype(np.int64)
+        counts = np.bincount(place, minlength=len(rows) * bins).astype(np.float32).reshape(len(rows), bins)
+        both = sizes[:, None] + sizes[None, :]
+        maybe = (100 + LEAST_PERCENT) * (counts @ counts.T) >= LEAST_PERCENT * both
+        maybe &= (component[:, None] != component[None, :]) & ((side[:, None] != side[None, :]) | (side == 0).all())
+        sets, found = np.split(hashes, np.cumsum(sizes)[:-1]), []
+        for i, j in np.argwhere(np.triu(maybe)):
+            if component[i] != component[j] and _linked(sets[i], sets[j]):
+                found.append(sorted((int(node[i]), int(node[j]))))
+                component = np.where(component == component[j], component[i], component)
+        if found:
+            yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _left_over(star: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Links within buckets whose first member does not connect all others."""
     own, first = (components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component")) for name in ("b", "a"))
-    traits = sets.select(F.col("node").alias("b"), "n_shingles", "bits0", "bits1")
     placed = star.join(own, "b", "left").join(first, "a", "left").withColumns({f"{name}_component": F.coalesce(f"{name}_component", name) for name in "ab"})
-    outside = placed.where("a_component <> b_component").select("bucket", "b", F.col("b_component").alias("component"))
-    open_buckets = outside.select("bucket").distinct()
-    x = outside.join(traits, "b").alias("x")
-    y = placed.join(open_buckets, "bucket", "left_semi").select("bucket", "b", F.col("b_component").alias("component")).join(traits, "b").alias("y")
-    apart = F.bit_count(F.col("x.bits0").bitwiseXOR(F.col("y.bits0"))) + F.bit_count(F.col("x.bits1").bitwiseXOR(F.col("y.bits1")))
-    small, large = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    near = (F.col("x.component") != F.col("y.component")) & (apart <= MOST_BITS_APART) & (100 * small >= LEAST_PERCENT * large)
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & near)
-    return pairs.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
+    outside = F.max(F.col("a_component") != F.col("b_component"))
+    still_open = placed.groupBy("bucket").agg(outside.alias("outside"), F.count("*").alias("n")).where("outside and n > 1").select("bucket")
+    members = placed.join(still_open, "bucket", "left_semi").select("bucket", "b", F.col("b_component").alias("component"))
+    work = block_pairs(members, ["bucket"], "b", BLOCK).join(texts.withColumnRenamed("doc_id", "b"), "b")
+    rows = work.select("work", "side", "b", "component", "text").repartition("work").sortWithinPartitions("work")
+    return cut_lineage(rows.mapInArrow(_link_components, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,11 +177,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     it is kept.
     """
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    schema = "doc_id long, n_shingles long, digest0 long, digest1 long, bits0 long, bits1 long, buckets array<long>"
+    schema = "doc_id long, n_shingles long, digest0 long, digest1 long, buckets array<long>"
     sketched = cut_lineage(named.mapInArrow(_describe, schema))
     same = ["digest0", "digest1"]
-    traits = [F.first(name).alias(name) for name in ("n_shingles", "bits0", "bits1", "buckets")]
-    sets = sketched.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("node"), *traits)
+    sets = sketched.where("n_shingles > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
 
     members = sets.select(F.explode("buckets").alias("bucket"), F.col("node").alias("b"))
     shared = members.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -165,9 +190,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = cut_lineage(named.join(involved, "doc_id", "left_semi"))
     links = _verified(pairs, texts)
     components = connected_components(links)
-    more = cut_lineage(_left_over(star, sets, components))
-    if not more.isEmpty():
-        components = connected_components(links.union(_verified(more, texts)))
+    components = connected_components(links.union(_left_over(star, texts, components)))
 
     of_set = sets.select(*same, "node").join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     found = sketched.select("doc_id", "n_shingles", *same).join(of_set, same, "left")
