@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import pieces
+from quarry.llm.batches import PIECE_BYTES, pieces
 from quarry.session import new_output_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,7 +75,7 @@ def _gather(path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
         whole, part, words = vocabulary(path)[1], TaskContext.get().partitionId(), set()
         rows = lambda: pa.record_batch({"part": pa.array(np.full(len(words), part, np.int32)), "word": pa.array(list(words), pa.string())})
         find = regex.compile(PATTERN).findall
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", 3 * PIECE_BYTES):
             for chunk in _chunks(piece["text"])[2]:
                 words.update(find(chunk))
             if len(words) > MOST_GATHERED:
@@ -123,7 +123,7 @@ def _assemble(path: str, folder: str) -> Callable[[Iterable[pa.RecordBatch]], It
             # A partition that was cut differently this time has words that were not gathered for it.
             return merged.get(word) or np.array(encoder.encode_ordinary(word), kind).tobytes()
 
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", 3 * PIECE_BYTES):
             counts, codes, chunks = _chunks(piece["text"])
             ids = [b"".join(map(ids_of, find(chunk))) for chunk in chunks]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(kind).itemsize
