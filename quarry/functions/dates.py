@@ -65,8 +65,11 @@ def date_truncate(col: Column, unit: str) -> Column:
 
 
 def elapsed_days(end: Column, start: Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("DAY", start, end)
+    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero.
+
+    Times without a zone are subtracted as they stand, whatever the session's zone.
+    """
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
 
 def seconds_of_day(col: Column) -> Column:
@@ -142,9 +145,9 @@ def day_part(col: Column, bands: list[tuple[int, str]] = DAY_PART_BANDS) -> Colu
 
 
 def filter_recent(col: Column, months: int, as_of: Column | None = None) -> Column:
-    """Predicate: ``col`` lies in the ``months`` months before ``as_of`` (default today)."""
+    """Predicate: ``col`` is at most ``months`` months before ``as_of`` (default today), or later."""
     ref = as_of if as_of is not None else F.current_date()
-    return (col >= F.add_months(ref, -months)) & (col < ref)
+    return col >= F.add_months(ref, -months)
 
 
 def date_shift(col: Column, months: int = 0, days: int = 0) -> Column:

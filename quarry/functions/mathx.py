@@ -20,9 +20,8 @@ _ERF = "org.apache.commons.math3.special.Erf"
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Python ``a // b``: rounds toward negative infinity; NULL for b = 0."""
-    q = F.try_divide(a, b)
-    return F.floor(q).cast("bigint")
+    """Python ``a // b`` for whole numbers: rounds toward negative infinity; NULL for b = 0."""
+    return F.when(b != 0, F.call_function("div", a - floor_mod(a, b), b))
 
 
 def floor_mod(a: Column, b: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.mathx import normal_ppf
+from quarry.operators.order_stats import column_quantiles, null_safe_join
 from quarry.operators.ranking import global_position
 
 
@@ -57,6 +58,7 @@ def kde(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     reduced to (distinct value, count), then each is expanded over the grid and
     summed per grid point with partial aggregation: work is distinct values ×
     points, and only ``points`` rows per partition cross the shuffle.
+    Where all values are equal there is no bandwidth, and the densities are NULL.
     """
     vals = df.select(_c(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     fit = vals.agg(
@@ -70,14 +72,14 @@ def kde(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         "point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
     )
     x = F.col("lo") + F.col("point") * F.col("step")
-    z = (x - F.col("v")) / F.col("h")
+    z = F.try_divide(x - F.col("v"), F.col("h"))
     kern = F.col("w") * F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
     dens = expanded.groupBy("point").agg(F.sum(kern).alias("__k"), F.first("n").alias("n"), F.first("h").alias("h"),
                                          F.first("lo").alias("lo"), F.first("step").alias("step"))
     return dens.select(
         F.col("point").cast("int").alias("point"),
         (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
-        (F.col("__k") / (F.col("n") * F.col("h"))).alias("density"),
+        F.try_divide(F.col("__k"), F.col("n") * F.col("h")).alias("density"),
     )
 
 
@@ -89,7 +91,8 @@ def box_summary(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5)
     """
     x = _c(col).cast("double")
     base = df.select(*[_c(b) for b in by], x.alias("__x")).filter(F.col("__x").isNotNull())
-    q = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile("__x", [0.25, 0.5, 0.75]).alias("__q"))
+    counts = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    q = null_safe_join(counts, column_quantiles(base, ["__x"], [0.25, 0.5, 0.75], by).select(*by, F.col("q").alias("__q")), by)
     q = q.select(*by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
     q = q.withColumn("__lo", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn("__hi", F.col("q3") + k * (F.col("q3") - F.col("q1")))
     j = base.join(q, list(by), "inner") if by else base.crossJoin(F.broadcast(q))

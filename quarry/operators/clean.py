@@ -8,12 +8,14 @@ shuffled to apply them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from quarry.functions.text import normalize_text as _normalize
+from quarry.operators.order_stats import column_quantiles, modes, null_safe_join, quantile_row
 from quarry.operators.ranking import sequence_in_group
 
 
@@ -71,14 +73,18 @@ def drop_sparse_columns(df: DataFrame, max_share: float) -> tuple[DataFrame, lis
 
 
 def _fill(df: DataFrame, fitted: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Fill NULLs from a one-row table; whole-number columns round half up."""
     out = df.crossJoin(F.broadcast(fitted))
     for col, fcol in mapping.items():
-        out = out.withColumn(col, F.coalesce(_c(col), F.col(fcol).cast(df.schema[col].dataType)))
+        kind = df.schema[col].dataType
+        value = F.round(F.col(fcol), 0) if isinstance(kind, IntegralType) else F.col(fcol)
+        out = out.withColumn(col, F.coalesce(_c(col), value.cast(kind)))
     return out.drop(*mapping.values())
 
 
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    fitted = df.agg(*[F.median(_c(c)).alias(f"__f{i}") for i, c in enumerate(cols)])
+    medians = quantile_row(df, cols, [0.5])
+    fitted = medians.select(*[F.col(f"__q{i}")[0].alias(f"__f{i}") for i in range(len(cols))])
     return _fill(df, fitted, {c: f"__f{i}" for i, c in enumerate(cols)})
 
 
@@ -88,45 +94,24 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    fitted = df.agg(*[F.mode(_c(c), True).alias(f"__f{i}") for i, c in enumerate(cols)])
+    fitted = reduce(DataFrame.crossJoin, [modes(df, c, name=f"__f{i}") for i, c in enumerate(cols)])
     return _fill(df, fitted, {c: f"__f{i}" for i, c in enumerate(cols)})
 
 
 def impute_by_type(df: DataFrame) -> DataFrame:
-    """Mode for text columns, median for numbers (INT rounds half up); one aggregate."""
-    aggs, mapping = [], {}
-    for i, f in enumerate(df.schema.fields):
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.mode(_c(f.name), True).alias(f"__f{i}"))
-        elif isinstance(f.dataType, NumericType):
-            med = F.median(_c(f.name))
-            if isinstance(f.dataType, IntegralType):
-                med = F.round(med, 0)
-            aggs.append(med.alias(f"__f{i}"))
-        else:
-            continue
-        mapping[f.name] = f"__f{i}"
-    fitted = df.agg(*aggs)
-    out = df.crossJoin(F.broadcast(fitted)).select(
-        *[
-            (F.coalesce(_c(f.name), F.col(mapping[f.name]).cast(f.dataType)) if f.name in mapping else _c(f.name)).alias(f.name)
-            for f in df.schema.fields
-        ]
-    )
-    return out
+    """Mode for text columns, median for numbers (whole numbers round half up)."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    out = impute_mode(df, texts) if texts else df
+    return (impute_median(out, numbers) if numbers else out).select(*[_c(c) for c in df.columns])
 
 
 def impute_group_median(df: DataFrame, col: str, by: Sequence[str], name: str | None = None) -> DataFrame:
     """Fill NULLs of ``col`` with the median of its group (NULL keys are a group)."""
     name = name or col
-    med = df.groupBy(*[_c(b) for b in by]).agg(F.median(_c(col)).alias("__gmed"))
-    cond = None
-    renamed = med.select(*[F.col(f"`{b}`").alias(f"__b{i}") for i, b in enumerate(by)], "__gmed")
-    for i, b in enumerate(by):
-        c = df[b].eqNullSafe(renamed[f"__b{i}"])
-        cond = c if cond is None else cond & c
-    out = df.join(renamed, cond, "left")
-    return out.withColumn(name, F.coalesce(_c(col).cast("double"), F.col("__gmed"))).drop("__gmed", *[f"__b{i}" for i in range(len(by))])
+    medians = column_quantiles(df, [col], [0.5], by).select(*[_c(b) for b in by], F.col("q")[0].alias("__gmed"))
+    out = null_safe_join(df, medians, by)
+    return out.withColumn(name, F.coalesce(_c(col).cast("double"), F.col("__gmed"))).drop("__gmed")
 
 
 def normalize_text(df: DataFrame, cols: Sequence[str], case: str = "lower") -> DataFrame:
@@ -135,7 +120,7 @@ def normalize_text(df: DataFrame, cols: Sequence[str], case: str = "lower") -> D
 
 def iqr_bounds(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Fences q1 - k·iqr and q3 + k·iqr per column (exact linear quartiles); long form."""
-    wide = df.agg(*[F.percentile(_c(c).cast("double"), [0.25, 0.75]).alias(f"__q{i}") for i, c in enumerate(cols)])
+    wide = quantile_row(df, cols, [0.25, 0.75])
     rows = []
     for i, c in enumerate(cols):
         q1, q3 = F.col(f"__q{i}")[0], F.col(f"__q{i}")[1]
@@ -148,7 +133,7 @@ def iqr_bounds(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
 
 
 def _fence_row(df: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
-    wide = df.agg(*[F.percentile(_c(c).cast("double"), [0.25, 0.75]).alias(f"__q{i}") for i, c in enumerate(cols)])
+    wide = quantile_row(df, cols, [0.25, 0.75])
     out = []
     for i, c in enumerate(cols):
         q1, q3 = F.col(f"__q{i}")[0], F.col(f"__q{i}")[1]
@@ -201,10 +186,13 @@ def replace_outliers(df: DataFrame, col: str, how: str = "fence", k: float = 1.5
     """Replace values outside the IQR fences by the nearest fence or by the median."""
     fences = _fence_row(df, [col], k)
     if how == "median":
-        fences = fences.crossJoin(df.agg(F.median(_c(col)).alias("__med")))
+        fences = fences.crossJoin(quantile_row(df, [col], [0.5], "__m").select(F.col("__m0")[0].alias("__med")))
     x = _c(col)
+    low, high = F.col("__lo0"), F.col("__hi0")
+    if isinstance(df.schema[col].dataType, IntegralType):
+        low, high = F.ceil(low), F.floor(high)  # the nearest whole numbers inside
     if how == "fence":
-        new = F.when(x < F.col("__lo0"), F.col("__lo0")).when(x > F.col("__hi0"), F.col("__hi0")).otherwise(x)
+        new = F.when(x < F.col("__lo0"), low).when(x > F.col("__hi0"), high).otherwise(x)
     elif how == "median":
         new = F.when((x < F.col("__lo0")) | (x > F.col("__hi0")), F.col("__med")).otherwise(x)
     else:

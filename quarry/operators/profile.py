@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from quarry.operators.order_stats import column_quantiles, null_safe_join, quantile_row
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -90,9 +92,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         x = _c(c).cast("double")
         aggs += [
             F.count(x).alias(f"__n{i}"), F.avg(x).alias(f"__mean{i}"), F.stddev_samp(x).alias(f"__sd{i}"),
-            F.min(x).alias(f"__min{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"__q{i}"), F.max(x).alias(f"__max{i}"),
+            F.min(x).alias(f"__min{i}"), F.max(x).alias(f"__max{i}"),
         ]
-    wide = df.agg(*aggs)
+    wide = df.agg(*aggs).crossJoin(quantile_row(df, cols, [0.25, 0.5, 0.75]))
     rows = [
         F.struct(
             F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("count"), F.col(f"__mean{i}").alias("mean"),
@@ -108,11 +110,12 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
 def describe_grouped(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     """Numeric summary of ``col`` per group."""
     x = _c(col).cast("double")
-    return df.groupBy(*by).agg(
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-        F.percentile(x, 0.25).alias("q1"), F.median(x).alias("median"), F.percentile(x, 0.75).alias("q3"),
-        F.max(x).alias("max"),
+    moments = df.groupBy(*by).agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"),
     )
+    out = null_safe_join(moments, column_quantiles(df, [col], [0.25, 0.5, 0.75], by).drop("column_name"), by)
+    q = [F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))]
+    return out.select(*[_c(b) for b in by], "count", "mean", "std", "min", *q, "max")
 
 
 def _value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -126,6 +129,8 @@ def _value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, unique, top (most frequent; smallest on ties) and freq per text column.
 
+    A column of NULLs has count and unique 0 and no top.
+
     Value counts are grouped with map-side combining, so a value held by a third
     of all rows becomes one partial count per partition.
     """
@@ -137,7 +142,8 @@ def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> Da
         F.min_by(F.col("value"), F.struct(-F.col("n"), F.col("value"))).alias("top"),
         F.max("n").alias("freq"),
     )
-    return out
+    listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return listed.join(out, "column_name", "left").fillna(0, ["count", "unique"])
 
 
 def profile_frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -1,35 +1,23 @@
 """Reshaping: pivot tables, crosstabs and melt.
 
-Pivot columns depend on the data. Callers should pass the levels; otherwise
-they are discovered with a bounded query (at most ``max_levels`` values reach
-the driver, and more raise an error instead of building a huge schema).
+A wide table's columns are part of its schema, so callers pass the levels. Where
+the levels depend on the data, ``crosstab_long`` and ``pair_grid`` give the same
+figures in long form, with any number of levels and any names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
-
+from quarry.session import cut_lineage
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def discover_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list:
-    """Sorted distinct non-NULL values of ``col``; fails beyond ``max_levels``."""
-    vals = (
-        df.select(_c(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
-        .orderBy("v").limit(max_levels + 1).collect()
-    )
-    if len(vals) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels; pass them explicitly")
-    return [r["v"] for r in vals]
-
-
 _AGGS = {"mean": F.avg, "sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 
 
@@ -40,11 +28,9 @@ def pivot_table(
     value: str | None,
     agg: str = "mean",
     fill=None,
-    levels: Sequence | None = None,
+    levels: Sequence = (),
 ) -> DataFrame:
     """Long to wide: one row per ``index`` key, one column per level of ``column``."""
-    if levels is None:
-        levels = discover_levels(df, column)
     g = df.filter(_c(column).isNotNull()).groupBy(*[_c(i) for i in index]).pivot(column, list(levels))
     if agg == "count" and value is None:
         wide = g.count()
@@ -55,42 +41,47 @@ def pivot_table(
     return wide
 
 
-def pivot_multi(df: DataFrame, index: Sequence[str], column: str, values: dict[str, str], levels: Sequence | None = None) -> DataFrame:
+def pivot_multi(df: DataFrame, index: Sequence[str], column: str, values: dict[str, str], levels: Sequence) -> DataFrame:
     """Several aggregated value columns per level: columns named ``level_alias``."""
-    if levels is None:
-        levels = discover_levels(df, column)
     aggs = [_AGGS[fn](_c(v)).alias(f"{v}_{fn}") for v, fn in values.items()]
-    return df.groupBy(*[_c(i) for i in index]).pivot(column, list(levels)).agg(*aggs)
+    wide = df.groupBy(*[_c(i) for i in index]).pivot(column, list(levels)).agg(*aggs)
+    if len(values) > 1:
+        return wide
+    (value, fn), = values.items()  # Spark leaves the alias out when there is one
+    return wide.toDF(*index, *[f"{level}_{value}_{fn}" for level in levels])
 
 
-def crosstab(df: DataFrame, row: str, column: str, levels: Sequence | None = None) -> DataFrame:
+def crosstab(df: DataFrame, row: str, column: str, levels: Sequence) -> DataFrame:
     """Contingency counts, zero where a pair never occurs; NULLs are left out."""
     base = df.filter(_c(row).isNotNull() & _c(column).isNotNull())
     return pivot_table(base, [row], column, None, agg="count", fill=0, levels=levels)
 
 
-def crosstab_long(df: DataFrame, row: str, column: str, normalize: str | None = None, digits: int | None = None,
-                  levels: Sequence | None = None) -> DataFrame:
-    """Crosstab in long form (row, column, value) over every pair of present levels.
+def pair_grid(pairs: DataFrame, row: str, column: str, value: str, fill) -> DataFrame:
+    """One row for every ``row`` with every ``column`` that occurs, ``fill`` where they never meet.
+
+    ``pairs`` has one row for each pair that does. Only the distinct keys are crossed, which
+    makes exactly the rows of the result.
+    """
+    known = cut_lineage(pairs)
+    keys = [known.select(_c(name)).distinct() for name in (row, column)]
+    return keys[0].crossJoin(keys[1]).join(known, [row, column], "left").select(_c(row), _c(column), F.coalesce(_c(value), F.lit(fill)).alias(value))
+
+
+def crosstab_long(df: DataFrame, row: str, column: str, normalize: str | None = None, digits: int | None = None) -> DataFrame:
+    """Crosstab in long form (row, column, value) over every pair of values that occur.
 
     ``normalize='index'`` divides by the row total (shares of each row), and
-    ``digits`` rounds half to even. Built as a pivot (zero-filled) and unpivot,
-    so the level grid never goes through a cross join of data rows.
+    ``digits`` rounds half to even. Rows with a NULL in either column are left out.
     """
-    if levels is None:
-        levels = discover_levels(df.filter(_c(row).isNotNull()), column)
-    wide = crosstab(df, row, column, levels)
-    names = [str(lv) for lv in levels]
-    if normalize == "index":
-        total = sum((F.col(f"`{n}`") for n in names), F.lit(0))
-        wide = wide.select(_c(row), *[F.try_divide(F.col(f"`{n}`").cast("double"), total.cast("double")).alias(n) for n in names])
-    elif normalize is not None:
+    if normalize not in (None, "index"):
         raise ValueError("normalize must be None or 'index'")
-    val = "share" if normalize else "count"
-    long = wide.unpivot([row], names, column, val)
-    if digits is not None:
-        long = long.withColumn(val, F.bround(F.col(val), digits))
-    return long
+    counts = df.filter(_c(row).isNotNull() & _c(column).isNotNull()).groupBy(_c(row), _c(column)).agg(F.count(F.lit(1)).alias("count"))
+    if normalize is None:
+        return pair_grid(counts, row, column, "count", 0)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(_c(row)))
+    out = pair_grid(counts.select(_c(row), _c(column), share.alias("share")), row, column, "share", 0.0)
+    return out if digits is None else out.withColumn("share", F.bround("share", digits))
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], var: str = "variable", val: str = "value") -> DataFrame:

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_position
 
-# Above this size a sample is cut by distributed positions instead of a
-# single top-n merge.
-TOP_N_LIMIT = 100_000
-
 
 def seeded_hash(seed: int, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(f"`{k}`") for k in keys])
@@ -32,13 +28,10 @@ def slovin_size(n: int, error: float) -> int:
 def sample_n(df: DataFrame, n: int, key: Sequence[str], seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, chosen by ``seed``.
 
-    ``key`` must identify rows. Small samples use a top-n (per-partition best
-    n, then one merge of at most n rows per partition); large ones number the
-    rows in hash order across range partitions.
+    ``key`` must identify rows. They are numbered in hash order across range
+    partitions.
     """
     order = [seeded_hash(seed, key)] + [F.col(f"`{k}`") for k in key]
-    if n <= TOP_N_LIMIT:
-        return df.orderBy(*order).limit(n)
     pos = global_position(df.withColumn("__h", order[0]), [F.col("__h")] + order[1:], "__pos")
     return pos.filter(F.col("__pos") <= n).drop("__h", "__pos")
 

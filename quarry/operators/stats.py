@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.mathx import f_upper_p, t_two_sided_p
+from quarry.operators.order_stats import column_quantiles, modes, null_safe_join
 
 
 def _c(name: str) -> Column:
@@ -22,28 +23,18 @@ def _c(name: str) -> Column:
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles by linear interpolation at ``(n - 1)p``; long form.
 
-    One aggregate requests every probability of every column (``percentile``
-    keeps a value-to-count map per group and merges partial maps).
+    Found from value counts, see :mod:`quarry.operators.order_stats`.
     """
-    aggs = [F.percentile(_c(c), list(probs)).alias(f"__q{i}") for i, c in enumerate(cols)]
-    wide = df.groupBy(*by).agg(*aggs)
-    rows = F.explode(
-        F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("p"), F.col(f"__q{i}")[j].alias("value"))
-            for i, c in enumerate(cols) for j, p in enumerate(probs)
-        ])
-    )
-    return wide.select(*by, rows.alias("__r")).select(*by, "__r.*")
+    wide = column_quantiles(df, cols, probs, by)
+    each = F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("q").alias("value")))
+    return wide.select(*[_c(b) for b in by], "column_name", each.alias("__r")).select(*by, "column_name", "__r.*")
 
 
 def central_tendency(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Mean, median, mode (smallest on ties) and the skew direction they imply."""
-    out = df.groupBy(*by).agg(
-        F.count(_c(col)).alias("n"),
-        F.avg(_c(col)).alias("mean"),
-        F.median(_c(col)).alias("median"),
-        F.mode(_c(col), True).alias("mode"),
-    )
+    out = df.groupBy(*by).agg(F.count(_c(col)).alias("n"), F.avg(_c(col)).alias("mean"))
+    out = null_safe_join(out, column_quantiles(df, [col], [0.5], by).select(*by, F.col("q")[0].alias("median")), by)
+    out = null_safe_join(out, modes(df, col, by), by)
     return out.withColumn("skew_direction", skew_direction(F.col("mean"), F.col("median")))
 
 
@@ -261,41 +252,3 @@ def empirical_distribution(df: DataFrame, col: str) -> DataFrame:
     return cum.crossJoin(F.broadcast(total)).select(
         "value", "count", (F.col("count") / t).alias("pmf"), (F.col("__cum") / t).alias("cdf")
     )
-
-
-def quantiles_by_rank(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
-    """Exact quantiles (linear interpolation at ``(n - 1)p``) without buffering a group.
-
-    ``percentile`` keeps every distinct value of a group in one task's memory.
-    Here rows are numbered within their group by the distributed sequence
-    operator (range partitions split even a group holding most rows), and only
-    the two order statistics around each target rank are fetched with an
-    equi-join on (group, position). Output is long form: ``by..., p, value``.
-    """
-    from quarry.operators.ranking import sequence_in_group
-
-    vals = df.select(*[_c(b) for b in by], _c(col).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    seq = sequence_in_group(vals, list(by), [F.col("__v")], "__i").withColumn("__i", F.col("__i").cast("bigint"))
-    counts = vals.groupBy(*[_c(b) for b in by]).agg(F.count(F.lit(1)).alias("__n"))
-    h = (F.col("__n") - 1) * F.col("p")
-    targets = counts.select(*by, "__n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")).select(
-        *by, "p", (F.floor(h).cast("bigint") + 1).alias("__lo"), (F.ceil(h).cast("bigint") + 1).alias("__hi"),
-        (h - F.floor(h)).alias("__frac"),
-    )
-    wanted = targets.select(
-        *[F.col(b).alias(f"__b{i}") for i, b in enumerate(by)], "p", "__frac",
-        F.explode(F.array(
-            F.struct(F.col("__lo").alias("pos"), F.lit(0).alias("side")),
-            F.struct(F.col("__hi").alias("pos"), F.lit(1).alias("side")),
-        )).alias("__t"),
-    ).select(*[f"__b{i}" for i in range(len(by))], "p", "__frac", "__t.pos", "__t.side")
-    cond = seq["__i"] == wanted["pos"]
-    for i, b in enumerate(by):
-        cond = cond & seq[b].eqNullSafe(wanted[f"__b{i}"])
-    hits = seq.join(wanted, cond, "inner")
-    g = hits.groupBy(*[F.col(f"__b{i}").alias(b) for i, b in enumerate(by)], "p").agg(
-        F.max(F.when(F.col("side") == 0, F.col("__v"))).alias("__vlo"),
-        F.max(F.when(F.col("side") == 1, F.col("__v"))).alias("__vhi"),
-        F.first("__frac").alias("__frac"),
-    )
-    return g.select(*by, "p", (F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * F.col("__frac")).alias("value"))

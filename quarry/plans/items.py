@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.mathx import AS241_A, AS241_B, AS241_C, AS241_D, AS241_E, AS241_F
 from quarry.operators import chartdata, clean, features, stats
+from quarry.operators.order_stats import column_quantiles, modes, null_safe_join
 from quarry.operators.ranking import global_cumsum
 from quarry.operators.sampling import train_test_split
 from quarry.plans.common import ITEMS_WITH_CATEGORY_SQL, items_with_category
@@ -191,9 +192,10 @@ def price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     j = items_with_category(spark, data_dir)
     g = j.groupBy("category").agg(
         F.count("price").alias("n"), F.avg("price").alias("mean"),
-        F.percentile("price", [0.25, 0.5, 0.75]).alias("q"), F.mode("price", True).alias("mode"),
         F.var_pop("price").alias("var_pop"), F.var_samp("price").alias("var_samp"),
     )
+    g = null_safe_join(g, column_quantiles(j, ["price"], [0.25, 0.5, 0.75], ["category"]).drop("column_name"), ["category"])
+    g = null_safe_join(g, modes(j, "price", ["category"]), ["category"])
     return g.select(
         "category", "n", "mean", F.col("q")[1].alias("median"), F.col("q")[0].alias("q1"), F.col("q")[2].alias("q3"),
         "mode", "var_pop", "var_samp", stats.skew_direction(F.col("mean"), F.col("q")[1]).alias("skew_direction"),

@@ -127,13 +127,12 @@ GROUP BY 1
 def category_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean item price per seller and English category, 0.0 where none; long form.
 
-    A pivot over the (bounded) category names, zero-filled, then unpivoted:
-    the seller-by-category grid comes from the pivot, not a cross join.
+    Means are grouped first; then only the sellers and categories that occur are
+    crossed, which makes the rows of the result.
     """
     j = items_with_category(spark, data_dir).filter(F.col("category").isNotNull())
-    levels = reshape.discover_levels(j, "category")
-    wide = reshape.pivot_table(j, ["seller_id"], "category", "price", agg="mean", fill=0.0, levels=levels)
-    return wide.unpivot(["seller_id"], [str(lv) for lv in levels], "category", "mean_price")
+    means = j.groupBy("seller_id", "category").agg(F.avg("price").alias("mean_price"))
+    return reshape.pair_grid(means, "seller_id", "category", "mean_price", 0.0)
 
 
 CATEGORY_PRICE_MATRIX_SQL = """

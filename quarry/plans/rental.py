@@ -103,13 +103,13 @@ FROM (SELECT customer_id, SUM(amount) AS total FROM rental_payments GROUP BY 1)
 
 def rental_payments_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _payments(spark, data_dir).select("payment_id", "amount")
-    out = flag_vs_average(p.withColumn("__amt", F.col("amount").cast("double")), "__amt", "avg_amount", "position")
+    out = flag_vs_average(p, "amount", "avg_amount", "position")
     return out.select("payment_id", "amount", "avg_amount", "position")
 
 
 RENTAL_PAYMENTS_VS_AVERAGE_SQL = """
-SELECT payment_id, amount, a AS avg_amount, CASE WHEN CAST(amount AS DOUBLE) > a THEN 'above' ELSE 'below' END AS position
-FROM rental_payments, (SELECT AVG(CAST(amount AS DOUBLE)) AS a FROM rental_payments)
+SELECT payment_id, amount, a AS avg_amount, CASE WHEN amount * n > s THEN 'above' ELSE 'below' END AS position
+FROM rental_payments, (SELECT AVG(CAST(amount AS DOUBLE)) AS a, SUM(amount) AS s, COUNT(amount) AS n FROM rental_payments)
 """
 
 

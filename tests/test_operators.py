@@ -243,11 +243,9 @@ def test_pandas_udf_escape_hatches(spark):
     assert sorted(r.x for r in rows) == [2.0, 4.0, 6.0]
 
 
-def test_quantiles_by_rank_match_percentile(tied):
+def test_quantiles_match_percentile(tied):
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r.g, r.p): r.value for r in stats.quantiles_by_rank(tied.repartition(6), "score", probs, ["g"]).collect()}
-    want = {(r.g, r.p): r.value for r in stats.quantiles(tied, ["score"], probs, ["g"]).collect()}
+    got = {(r.g, r.p): r.value for r in stats.quantiles(tied.repartition(6), ["score"], probs, ["g"]).collect()}
+    want = {(r.g, p): v for r in tied.groupBy("g").agg(F.percentile("score", probs).alias("q")).collect() for p, v in zip(probs, r.q)}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-12) for k in want)
-    whole = {r.p: r.value for r in stats.quantiles_by_rank(tied, "score", probs).collect()}
-    assert whole == {r.p: r.value for r in stats.quantiles(tied, ["score"], probs).collect()}
