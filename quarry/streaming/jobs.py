@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions import dates
+from quarry.plans.common import write_new_table
 from quarry.plans.rental import value_segment
 from quarry.plans.retail import with_time_and_revenue
 from quarry.session import new_output_dir
@@ -69,28 +70,34 @@ _RETAIL_OUT_DDL = (
 def _append_batch(batch: DataFrame, output: str, batch_id: int) -> None:
     """Append one micro-batch tagged with its batch id and a fresh attempt id.
 
-    Appends never remove files. A batch replayed after a stop lands again
-    under a new attempt id; readers keep one attempt per batch.
+    Appends never remove files. When all rows are there, the attempt is recorded in
+    a log beside them, and readers take recorded attempts only: what a stop within
+    a batch left behind stays unread, and the replay lands under a new attempt id.
     """
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-        "attempt", F.lit(uuid.uuid4().hex)
-    ).write.mode("append").parquet(output)
+    attempt = uuid.uuid4().hex
+    tag = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+    batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)}).write.mode("append").parquet(output)
+    tag.write.mode("append").parquet(_finished(output))
+
+
+def _finished(output: str) -> str:
+    return f"{output.rstrip('/')}_finished"
 
 
 def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """Rows of the newest batch (one attempt of it) from a complete-mode change log."""
+    """Rows of the newest finished batch (one attempt of it) from a complete-mode change log."""
     log = spark.read.parquet(output)
-    last = log.agg(F.max(F.struct("batch_id", "attempt")).alias("__m")).select("__m.batch_id", "__m.attempt")
+    last = spark.read.parquet(_finished(output)).agg(F.max(F.struct("batch_id", "attempt")).alias("__m")).select("__m.batch_id", "__m.attempt")
     return log.join(F.broadcast(last), ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
 
 def latest_per_key(spark: SparkSession, output: str, key: str) -> DataFrame:
-    """Current row per ``key`` from an update-mode change log (merge on read).
+    """Current row per ``key`` from the finished batches of an update-mode change log.
 
     A grouped ``max_by`` on (batch_id, attempt): partial aggregation keeps one
     candidate per key and partition, so keys with many updates stay cheap.
     """
-    log = spark.read.parquet(output)
+    log = spark.read.parquet(output).join(spark.read.parquet(_finished(output)), ["batch_id", "attempt"], "left_semi")
     cols = [c for c in log.columns if c not in ("batch_id", "attempt")]
     best = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("batch_id", "attempt")).alias("__r"))
     return best.select("__r.*")
@@ -164,9 +171,12 @@ def stream_rental_customer_totals_run(spark: SparkSession, folder: str, output:
 
 
 def stream_rental_customer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the stream to completion and publish a table with one row per customer."""
     out = output_dir or new_output_dir(spark, "stream_rental_customer_totals")
     stream_rental_customer_totals_run(spark, data_dir, f"{out}/totals", f"{out}/_checkpoint")
-    return latest_per_key(spark, f"{out}/totals", "customer_id").select("customer_id", "payments", "total", "category")
+    current = latest_per_key(spark, f"{out}/totals", "customer_id").select("customer_id", "payments", "total", "category")
+    return write_new_table(current, f"{out}/customers/{uuid.uuid4().hex}")
+
 
 RETAIL_STREAM_INGEST_SQL = """
 SELECT invoice_no, stock_code, description, quantity, try_strptime(invoice_date, '%m/%d/%Y %H:%M') AS invoice_ts,
