@@ -16,6 +16,7 @@ MODULES = [
     "quarry.plans.rental",
     "quarry.plans.churn",
     "quarry.plans.experiments",
+    "quarry.plans.reports",
 ]
 
 
