@@ -16,8 +16,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.expressions import let
-
 
 class Rule(NamedTuple):
     kind: str
