@@ -54,21 +54,20 @@ def encode(numbers: np.ndarray) -> Coded:
     full[: len(numbers)] = numbers
     padded[:, :BLOCK] = full.reshape(-1, BLOCK)
     flat = np.concatenate([padded.reshape(-1), np.zeros(COUNTS[0], _U64)])
-    bits = np.searchsorted(_U64(1) << np.arange(64, dtype=_U64), flat, side="right").astype(np.uint8)
+    # Above 2**53 a number may be rounded up to the next power of two: one bit too many does no harm.
+    bits = np.frexp(flat.astype(np.float64))[1].astype(np.uint8)
     selectors, steps = _best_selectors(bits), np.append(COUNTS, 1)
 
     block = np.arange(n_blocks)
     at, ends = block * stride, block * stride + np.minimum(BLOCK, len(numbers) - block * BLOCK)
-    places, owners = [], []
+    begins = np.zeros(len(flat), bool)
     while len(at):
-        places.append(at)
-        owners.append(block)
+        begins[at] = True
         at = at + steps[selectors[at]]
         more = at < ends[block]
         at, block = at[more], block[more]
-    place, owner = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (places, owners))
-    order = np.argsort(place)
-    place, chosen = place[order], selectors[place[order]]
+    place = np.flatnonzero(begins)
+    chosen = selectors[place]
     words = chosen.astype(_U64) << _U64(60)
     for selector, (count, width) in enumerate(zip(COUNTS, _WIDTHS)):
         mine = np.flatnonzero(chosen == selector)
@@ -76,7 +75,7 @@ def encode(numbers: np.ndarray) -> Coded:
             words[mine] |= flat[place[mine] + k] << _U64(k * width)
     escaped = np.flatnonzero(chosen == ESCAPE)
     words[escaped] |= np.arange(len(escaped), dtype=_U64)
-    sizes = np.bincount(owner, minlength=n_blocks)
+    sizes = np.bincount(place // stride, minlength=n_blocks)
     return Coded(len(numbers), words, (np.cumsum(sizes) - sizes).astype(np.uint32), flat[place[escaped]])
 
 

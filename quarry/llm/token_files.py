@@ -28,6 +28,8 @@ from quarry.llm.simple8b import Coded, decode, encode
 MAGIC = int.from_bytes(b"TOKENS01", "little")
 #: Words whose ids a worker remembers, about 200 bytes each. Others are encoded again when they come back.
 MOST_SEEN = 600_000
+#: Words that are encoded together.
+ROW = 256
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -45,11 +47,28 @@ def _seen(path: str) -> dict[str, bytes]:
     return {}
 
 
+def _encode_new(words: list[str], path: str) -> list[bytes]:
+    """The ids of words that were not met before.
+
+    The library takes longer to start on a text than to encode a word, so words go in
+    rows of ROW. Each id belongs to the word in which its characters start.
+    """
+    rows = [words[i : i + ROW] for i in range(0, len(words), ROW)]
+    coded, out = _tokenizer(path).encode_batch(list(map("\n".join, rows)), add_special_tokens=False), []
+    for row, x in zip(rows, coded):
+        starts = np.fromiter((start for start, _ in x.offsets), np.int64, len(x))
+        word_ends = np.cumsum(np.fromiter(map(len, row), np.int64, len(row)) + 1)
+        stops = (4 * np.searchsorted(starts, word_ends)).tolist()
+        ids = array("i", x.ids).tobytes()
+        out += [ids[start:stop] for start, stop in zip([0, *stops], stops)]
+    return out
+
+
 def _encode_words(words: list[str], path: str) -> list[bytes]:
     seen = _seen(path)
     new = [word for word in words if word not in seen]
-    coded = {word: array("i", x.ids).tobytes() for word, x in zip(new, _tokenizer(path).encode_batch_fast(new, add_special_tokens=False))}
-    out = [seen.get(word) or coded.get(word, b"") for word in words]
+    coded = dict(zip(new, _encode_new(new, path)))
+    out = [coded[word] if word in coded else seen[word] for word in words]
     if len(seen) < MOST_SEEN:
         seen.update(coded)
     return out
