@@ -75,9 +75,10 @@ def _gather(path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
         whole, part, words = vocabulary(path)[1], TaskContext.get().partitionId(), set()
         rows = lambda: pa.record_batch({"part": pa.array(np.full(len(words), part, np.int32)), "word": pa.array(list(words), pa.string())})
         find = regex.compile(PATTERN).findall
-        for piece in pieces(batches, "text", 3 * PIECE_BYTES):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             for chunk in _chunks(piece["text"])[2]:
                 words.update(find(chunk))
+            pa.default_memory_pool().release_unused()
             if len(words) > MOST_GATHERED:
                 words.difference_update(whole)
                 yield rows()
@@ -107,8 +108,10 @@ def _known(folder: str, part: int) -> dict[str, bytes]:
     system, path = fs.FileSystem.from_uri(f"{folder}/part={part}")
     if system.get_file_info(path).type == fs.FileType.NotFound:
         return {}
-    words = dataset.dataset(path, filesystem=system, format="parquet").to_table(columns=["word", "ids"])
-    return dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+    known: dict[str, bytes] = {}
+    for words in dataset.dataset(path, filesystem=system, format="parquet").to_batches(columns=["word", "ids"], batch_readahead=1, fragment_readahead=1):
+        known.update(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+    return known
 
 
 def _assemble(path: str, folder: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -123,15 +126,20 @@ def _assemble(path: str, folder: str) -> Callable[[Iterable[pa.RecordBatch]], It
             # A partition that was cut differently this time has words that were not gathered for it.
             return merged.get(word) or np.array(encoder.encode_ordinary(word), kind).tobytes()
 
-        for piece in pieces(batches, "text", 3 * PIECE_BYTES):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             counts, codes, chunks = _chunks(piece["text"])
             ids = [b"".join(map(ids_of, find(chunk))) for chunk in chunks]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(kind).itemsize
             flat, own = np.frombuffer(b"".join(ids), kind), sizes[codes]
             ends = np.cumsum(own)
-            tokens = flat[np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - own), own) + np.arange(own.sum())].astype(np.int32)
+            place = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - own), own)
+            place += np.arange(len(place))
+            tokens = flat[place].astype(np.int32)
             bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
             yield pa.record_batch({"doc_id": piece["doc_id"], "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), tokens)})
+            # Two workers run side by side in each task: free this piece before the next one is cut.
+            del counts, codes, chunks, ids, sizes, flat, own, ends, place, tokens, bounds
+            pa.default_memory_pool().release_unused()
 
     return assemble
 
