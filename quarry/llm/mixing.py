@@ -1,14 +1,16 @@
 """Mix documents so that domains reach target shares of the tokens.
 
 A document may belong to several domains in part. A classifier fitted on a labelled
-table gives each document's share in each domain. Every document then gets a rate, how
-often it should appear, such that the expected tokens of each domain match the targets
-as closely as rates of zero or more allow. All rates start at 1, and each step moves
-them by the remaining errors in the document's domains, cut off at 0.
-
-A step is the same few numbers for all documents. So rates are never stored: they
-follow from a document's domains and the steps so far, and a step costs one sum over a
-narrow table.
+table gives each document's share in each domain. Each domain gets a rate, how often its
+documents should appear, and a document appears as often as its shares say. The domain
+with the largest target always has rate 1, so its documents stay as they are.
+
+A small share is only the classifier's doubt. It counts as tokens of that domain, but the
+domain's rate does not apply to it: otherwise a domain that should vanish, or that hardly
+occurs, would drop or repeat documents that plainly belong elsewhere.
+
+The expected tokens are linear in the domains' rates, so one sum over a narrow table is
+enough to find them.
 """
 
 from __future__ import annotations
@@ -28,11 +30,13 @@ from quarry.session import cut_lineage
 #: Labelled documents that the classifier is fitted on, at most.
 MOST_ROWS = 12_000
 MOST_TERMS, FIT_STEPS, FIT_RATE, DECAY = 512, 300, 0.05, 0.0002
-MOST_STEPS = 30
+MOST_STEPS = 100
+#: A document belongs to a domain from this share on.
+LEAST_SHARE = 0.05
+#: Pull of the rates towards 1. The shares of the tokens miss their targets by about this much at most.
+PULL = 0.0001
 #: A document whose rate is this close to 1 appears once, not now and then twice or never.
 SETTLED = 0.05
-#: The steps end when the domains' errors are below this share of the tokens.
-CLOSE = 0.0005
 
 
 class Domains(NamedTuple):
@@ -95,40 +99,56 @@ def _placer(model: Domains) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
     return place
 
 
-def _rate(shares: Column, steps: list[np.ndarray]) -> Column:
-    rate = F.lit(1.0)
-    for step in steps:
-        moved = sum((shares[k] * float(move) for k, move in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(rate - moved, F.lit(0.0))
-    return rate
+def _belongs(k: int) -> Column:
+    share = F.col("shares")[k]
+    return F.when(share >= LEAST_SHARE, share).otherwise(0.0)
+
+
+def _rate(rates: np.ndarray) -> Column:
+    return F.greatest(sum((_belongs(k) * float(rate - 1) for k, rate in enumerate(rates) if rate != 1), F.lit(1.0)), F.lit(0.0))
 
 
-def fit_rates(placed: DataFrame, targets: list[float]) -> list[np.ndarray]:
-    """Steps that bring the expected tokens of each domain close to ``targets``, as shares of the tokens.
+def fit_rates(placed: DataFrame, targets: list[float]) -> np.ndarray:
+    """Rates of zero or more for the domains that bring their shares of the tokens close to ``targets``."""
+    n, wanted = len(targets), np.array(targets) / sum(targets)
+    own = lambda k: F.col("n_tokens") * F.col("shares")[k]
+    sums = placed.agg(*[F.sum(own(k)).alias(f"t{k}") for k in range(n)], *[F.sum(own(i) * _belongs(j)).alias(f"m{i}_{j}") for i in range(n) for j in range(n)])
+    sums = np.array([x or 0.0 for x in sums.first()])
+    total = max(sums[:n].sum(), 1.0)
+    return solve_rates(sums[:n] / total, sums[n:].reshape(n, n) / total, wanted)
 
-    The domain with the largest target keeps the tokens that it has, and the others are
-    brought into proportion to it. Each step solves for the errors as if no rate were cut
-    off at 0, which the next one then sees.
+
+def solve_rates(tokens: np.ndarray, moved: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Rates by least squares, where ``moved[i, j]`` are tokens of domain i that follow the rate of domain j.
+
+    Only steps that lower the error are taken. The largest domain takes what is left of
+    the tokens, so its own error is not counted.
     """
-    n, steps = len(targets), []
-    wanted = np.array(targets) / sum(targets)
-    main, aim, previous = int(wanted.argmax()), None, np.inf
-    while len(steps) < MOST_STEPS:
-        rated = placed.select("n_tokens", "shares", _rate(F.col("shares"), steps).alias("rate"))
-        own = lambda k: F.col("n_tokens") * F.col("shares")[k]
-        now = [F.sum(own(k) * F.col("rate")).alias(f"t{k}") for k in range(n)]
-        free = [F.sum(F.when(F.col("rate") > 0, own(i) * F.col("shares")[j]).otherwise(0.0)).alias(f"h{i}_{j}") for i in range(n) for j in range(n)]
-        sums = np.array([x or 0.0 for x in rated.agg(*now, *free).first()])
-        tokens, curve = sums[:n], sums[n:].reshape(n, n)
-        if aim is None:
-            aim = wanted * tokens[main] / wanted[main]
-        total = max(aim.sum(), 1.0)
-        error = np.abs(tokens - aim).sum() / total
-        if error < CLOSE or error > 0.999 * previous:
+    others = np.arange(len(wanted)) != wanted.argmax()
+    pull = np.sqrt(PULL * moved.diagonal()[others])
+    rates = np.ones(len(wanted))
+
+    def errors(rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        now = tokens + moved @ (rates - 1)
+        total = max(now.sum(), 1e-12)
+        slope = moved / total - np.outer(now, moved.sum(axis=0)) / total**2
+        return np.append((now / total - wanted)[others], pull * (rates - 1)[others]), np.vstack([slope[others][:, others], np.diag(pull)])
+
+    error, slope = errors(rates)
+    for _ in range(MOST_STEPS):
+        free = (pull > 0) & ((rates[others] > 0) | (slope.T @ error < 0))
+        step = np.zeros(len(pull))
+        step[free] = np.linalg.lstsq(slope[:, free], error, rcond=None)[0]
+        for part in 0.5 ** np.arange(20):
+            trial = rates.copy()
+            trial[others] = np.maximum(rates[others] - part * step, 0)
+            after, after_slope = errors(trial)
+            if after @ after < (1 - 1e-9) * (error @ error):
+                break
+        else:
             break
-        previous = error
-        steps.append(np.linalg.solve(curve / total + 1e-6 * np.eye(n), (tokens - aim) / total))
-    return steps
+        rates, error, slope = trial, after, after_slope
+    return rates
 
 
 def mix_documents(docs: DataFrame, model: Domains, targets: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,7 +162,12 @@ def mix_documents(docs: DataFrame, model: Domains, targets: dict[str, float], do
     body = F.coalesce(F.col(text), F.lit(""))
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("content"))
     placed = cut_lineage(named.mapInArrow(_placer(model), "doc_id long, content long, n_tokens long, shares array<double>"))
-    rate = _rate(F.col("shares"), fit_rates(placed, [targets.get(name, 0.0) for name in model.names]))
+    return choose_copies(placed, [targets.get(name, 0.0) for name in model.names])
+
+
+def choose_copies(placed: DataFrame, targets: list[float]) -> DataFrame:
+    """Add ``rate`` and ``copies`` to documents with ``n_tokens`` and ``shares``."""
+    rate = _rate(fit_rates(placed, targets))
     chance = F.pmod(F.xxhash64("doc_id", "content", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     copies = F.when(F.abs(F.col("rate") - 1) <= SETTLED, 1).otherwise(F.floor(F.col("rate") + chance)).cast("int")
     return placed.withColumn("rate", rate).withColumn("copies", copies)
