@@ -35,8 +35,6 @@ MOST_STEPS = 100
 LEAST_SHARE = 0.05
 #: Pull of the rates towards 1. The shares of the tokens miss their targets by about this much at most.
 PULL = 0.0001
-#: A document whose rate is this close to 1 appears once, not now and then twice or never.
-SETTLED = 0.05
 
 
 class Domains(NamedTuple):
@@ -169,8 +167,7 @@ def choose_copies(placed: DataFrame, targets: list[float]) -> DataFrame:
     """Add ``rate`` and ``copies`` to documents with ``n_tokens`` and ``shares``."""
     rate = _rate(fit_rates(placed, targets))
     chance = F.pmod(F.xxhash64("doc_id", "content", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    copies = F.when(F.abs(F.col("rate") - 1) <= SETTLED, 1).otherwise(F.floor(F.col("rate") + chance)).cast("int")
-    return placed.withColumn("rate", rate).withColumn("copies", copies)
+    return placed.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def apply_mix(docs: DataFrame, mixed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
