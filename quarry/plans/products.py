@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clean, profile
+from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
 
 PRODUCT_NUMERIC = [
@@ -74,14 +75,25 @@ PRODUCTS_CLASSIFY_COLUMNS_SQL = " UNION ALL ".join(
 )
 
 
-def products_clean_for_eda(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate, then fill text with its mode and numbers with their median."""
-    return clean.impute_by_type(clean.drop_duplicates(read_table(spark, data_dir, "mkt_products")))
+def clean_products(spark: SparkSession, data_dir: str) -> str:
+    """Write the cleaned products and their missing values per column; returns the folder of both.
 
+    Cleaning drops duplicates, then fills text with its mode and numbers with their median.
+    """
+    folder = new_output_dir(spark, "products_clean")
+    clean.impute_by_type(clean.drop_duplicates(read_table(spark, data_dir, "mkt_products"))).write.parquet(f"{folder}/products")
+    profile.profile_missing(spark.read.parquet(f"{folder}/products")).write.parquet(f"{folder}/missing")
+    return folder
 
-def products_clean_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per column after cleaning (none unless a column is all NULL)."""
-    return profile.profile_missing(products_clean_for_eda(spark, data_dir))
+
+def products_clean_for_eda(spark: SparkSession, data_dir: str, cleaned: str | None = None) -> DataFrame:
+    """The cleaned products, from the folder ``cleaned`` of an earlier cleaning or a new one."""
+    return spark.read.parquet(f"{cleaned or clean_products(spark, data_dir)}/products")
+
+
+def products_clean_missing_report(spark: SparkSession, data_dir: str, cleaned: str | None = None) -> DataFrame:
+    """The missing values per column that a cleaning reported (none unless a column is all NULL)."""
+    return spark.read.parquet(f"{cleaned or clean_products(spark, data_dir)}/missing")
 
 
 def _clean_missing_sql() -> str:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import ingest, rental, store
+from quarry.plans import ingest, products, rental, store
 from quarry.plans.retail import with_time_and_revenue
 from quarry.sources.tables import read_table
 from quarry.streaming import jobs
@@ -105,3 +105,11 @@ def test_store_dedupe_writes_new_table_and_rerun_is_same(spark, odd, scratch):
     assert a == b
     keys = {(r[1], r[4], r[6]) for r in a}
     assert len(keys) == len(a)
+
+
+def test_product_cleaning_also_writes_its_missing_report(spark, odd):
+    folder = products.clean_products(spark, odd)
+    cleaned = products.products_clean_for_eda(spark, odd, folder)
+    report = {r.column_name: r.missing for r in spark.read.parquet(f"{folder}/missing").collect()}
+    assert report == {c: cleaned.where(F.col(c).isNull()).count() for c in products.PRODUCT_COLUMNS}
+    assert _sorted_rows(products.products_clean_missing_report(spark, odd, folder)) == _sorted_rows(spark.read.parquet(f"{folder}/missing"))
