@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.mathx import normal_ppf
 from quarry.operators.order_stats import column_quantiles, null_safe_join
-from quarry.operators.ranking import global_position
+from quarry.operators.ranking import global_cumsum
+
+#: Positions that one row expands to at most.
+CHUNK = 1000
 
 
 def _c(name: str) -> Column:
@@ -108,13 +111,19 @@ def box_summary(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5)
 def qq_normal(df: DataFrame, col: str) -> DataFrame:
     """Normal Q-Q points: (position, theoretical, sample, slope, intercept).
 
-    Values are numbered 1..n in ascending order across range partitions;
+    Distinct values are placed by a running count and then expanded to their positions
+    1..n in chunks, so many tasks share a value that most rows have.
     Filliben plotting positions go through the normal quantile (a column
     expression), and the least-squares line is one more aggregate.
     """
     vals = df.select(_c(col).cast("double").alias("sample")).filter(F.col("sample").isNotNull())
-    pos = global_position(vals, [F.col("sample")], "position")
-    n = vals.agg(F.count(F.lit(1)).alias("__n"))
+    placed = global_cumsum(vals.groupBy("sample").agg(F.count(F.lit(1)).alias("__count")), ["sample"], "__count", "__last")
+    starts = F.sequence(F.col("__last") - F.col("__count") + 1, F.col("__last"), F.lit(CHUNK).cast("bigint"))
+    chunks = placed.select("sample", "__last", F.explode(starts).alias("__from"))
+    # A fixed number of partitions: merging them by their size now would undo the split.
+    chunks = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "__from")
+    pos = chunks.select("sample", F.explode(F.sequence("__from", F.least(F.col("__from") + CHUNK - 1, "__last"))).alias("position"))
+    n = placed.agg(F.sum("__count").alias("__n"))
     nn = F.col("__n").cast("double")
     mn = F.pow(F.lit(0.5), F.lit(1.0) / nn)
     m = (

@@ -249,3 +249,15 @@ def test_quantiles_match_percentile(tied):
     want = {(r.g, p): v for r in tied.groupBy("g").agg(F.percentile("score", probs).alias("q")).collect() for p, v in zip(probs, r.q)}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], rel_tol=1e-12, abs_tol=1e-12) for k in want)
+
+
+def test_qq_points_of_one_frequent_value_are_shared_by_tasks(spark):
+    from quarry.operators.chartdata import qq_normal
+
+    n = 100_000
+    prices = spark.range(n).select(F.when(F.col("id") % 2 == 0, 5.0).otherwise(F.col("id") % 10 + 0.5).alias("price"))
+    points = qq_normal(prices, "price").withColumn("task", F.spark_partition_id()).select("position", "sample", "task").toPandas()
+    expected = sorted(5.0 if i % 2 == 0 else i % 10 + 0.5 for i in range(n))
+    assert points.sort_values("position")["sample"].tolist() == expected
+    assert sorted(points["position"]) == list(range(1, n + 1))
+    assert points["task"].value_counts().max() < 0.3 * n
