@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, embedding_duplicates, mixing, near_duplicates, quality_model, quality_rules, secret_scan, token_files, toxicity, warc
+from quarry.llm import byte_bpe, embedding_duplicates, licenses, mixing, near_duplicates, quality_model, quality_rules, secret_scan, token_alignment, token_files, toxicity, warc, whitening
 from quarry.session import new_output_dir
 
 #: Target shares of the tokens by domain.
@@ -121,3 +121,44 @@ def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document and whether the quality rules keep it."""
     return quality_rules.score_documents(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes.
+
+    The counted places are those of :data:`licenses.PHRASES`, word for word. ``labels`` also has the licenses of longer
+    notices, and ``score`` is the share of the best notice's words that the document holds.
+    """
+    found = F.col("found")
+    phrases = F.filter(found, lambda place: place["exact"])
+    names = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+    return licenses.find_licenses(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda place: place["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(phrases, lambda place: place["start"])).cast("long").alias("last_word"),
+        names(phrases).alias("base_labels"),
+        names(found).alias("labels"),
+        F.coalesce(F.array_max(F.transform(found, lambda place: place["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the four directions of largest variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), components=4)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How byte-level tokens (a) and word pieces (b) of each document lie over each other, with a digest of the groups."""
+    paths = token_alignment.Tokenizers(_vocabulary("byte_bpe_50k.json", tokenizer_dir), _vocabulary("piece_bpe_32k.model", tokenizer_dir))
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), paths).select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
