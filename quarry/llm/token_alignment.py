@@ -35,11 +35,11 @@ SHARD = 1 << 17
 #: Shards that a worker keeps in memory, 16 bytes a pair; others are read again when they are needed.
 MOST_SHARDS = 64
 #: Words whose alignment a worker remembers, about 300 bytes each; others are aligned again when they come back.
-MOST_SEEN = 400_000
+MOST_SEEN = 250_000
 #: Distinct pairs that a task counts before it passes them on.
 MOST_COUNTED = 2_000_000
 #: Bytes of text that a task works on at once; a longer text comes alone. The more there are, the more often a word comes back.
-PIECE_BYTES = 12 << 20
+PIECE_BYTES = 3 << 20
 #: Words that are encoded together.
 ROW = 1000
 #: Counted rows that are added up to one vector, and vectors that are added up at once.
@@ -110,8 +110,9 @@ def _align(words: list[str], paths: Tokenizers) -> list[Aligned]:
     # Words go in rows, as starting on a text takes longer than a word. One that ends in white space would reach into the next.
     stops = sorted({len(words), *range(0, len(words), ROW), *(i + 1 for i, word in enumerate(spaced) if word[-1].isspace())})
     rows = ["".join(spaced[start:stop]) for start, stop in zip(stops, stops[1:])]
-    a = np.concatenate([np.array(x.ids, np.int64) for x in first.encode_batch_fast(rows, add_special_tokens=False)])
-    b = np.concatenate([np.array(x, np.int64) for x in second.encode([row[1:] for row in rows], num_threads=1)])
+    # The library's results hold far more than ids, so rows are passed to it one by one.
+    a = np.concatenate([np.array(first.encode_batch_fast([row], add_special_tokens=False)[0].ids, np.int64) for row in rows])
+    b = np.concatenate([np.array(x, np.int64) for x in (second.encode(row[1:]) for row in rows)])
     joined = "".join(rows).encode()
     if second_bytes.take(pa.array(b)).buffers()[2] != pa.py_buffer(joined):
         if len(words) == 1:
@@ -168,24 +169,22 @@ class Piece(NamedTuple):
     whole: np.ndarray
 
 
-def _pieces(batches: Batches, paths: Tokenizers) -> Iterator[Piece]:
-    for rows in pieces(batches, "text", PIECE_BYTES):
-        order, counts, codes, distinct = _cut(rows["text"])
-        numbers, pairs, groups = map(list, zip(*align_words(distinct, paths)))
-        numbers = np.frombuffer(b"".join(numbers), "<i4").reshape(-1, 3).astype(np.int64)
-        bounds = np.concatenate([[0], np.cumsum(counts)])
-        pair_bounds = np.concatenate([[0], np.cumsum(list(map(len, pairs))) // 8])
-        rows = rows.take(pa.array(order))
-        # A text counts only if all its words do.
-        unlike = _sums((numbers[:, 0] == 0).astype(np.int64)[codes], bounds)
-        whole = (unlike == 0) & (pc.binary_length(rows["text"]).to_numpy(zero_copy_only=False) > 0)
-        yield Piece(rows, bounds, codes, groups, numbers, np.frombuffer(b"".join(pairs), "<u8"), pair_bounds, whole)
-        pa.default_memory_pool().release_unused()
+def _piece(rows: pa.RecordBatch, paths: Tokenizers) -> Piece:
+    order, counts, codes, distinct = _cut(rows["text"])
+    numbers, pairs, groups = map(list, zip(*align_words(distinct, paths)))
+    numbers = np.frombuffer(b"".join(numbers), "<i4").reshape(-1, 3).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    pair_bounds = np.concatenate([[0], np.cumsum(list(map(len, pairs))) // 8])
+    rows = rows.take(pa.array(order))
+    # A text counts only if all its words do.
+    unlike = _sums((numbers[:, 0] == 0).astype(np.int64)[codes], bounds)
+    whole = (unlike == 0) & (pc.binary_length(rows["text"]).to_numpy(zero_copy_only=False) > 0)
+    return Piece(rows, bounds, codes, groups, numbers, np.frombuffer(b"".join(pairs), "<u8"), pair_bounds, whole)
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the values between each two neighbouring bounds."""
-    return np.diff(np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, 0)])[bounds], axis=0)
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
 
 def _added(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,15 +195,20 @@ def _added(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, sums
 
 
+def _linked(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs of the piece's texts and how often they are linked."""
+    used = np.repeat(piece.whole, np.diff(piece.bounds))
+    times = np.repeat(np.bincount(piece.codes[used], minlength=len(piece.groups)), np.diff(piece.pair_bounds))
+    return _added(piece.pairs[times > 0], times[times > 0])
+
+
 def _count(paths: Tokenizers) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, "<u8"), np.zeros(0, np.int64)
         rows = lambda: pa.record_batch({"pair": pairs.astype(np.int64), "n": counts})
-        for piece in _pieces(batches, paths):
-            used = np.repeat(piece.whole, np.diff(piece.bounds))
-            times = np.bincount(piece.codes[used], minlength=len(piece.groups))
-            there = np.repeat(times, np.diff(piece.pair_bounds))
-            pairs, counts = _added(np.concatenate([pairs, piece.pairs[there > 0]]), np.concatenate([counts, there[there > 0]]))
+        for texts in pieces(batches, "text", PIECE_BYTES):
+            pairs, counts = _added(*map(np.concatenate, zip((pairs, counts), _linked(_piece(texts, paths)))))
+            pa.default_memory_pool().release_unused()
             if len(pairs) > MOST_COUNTED:
                 yield rows()
                 pairs, counts = pairs[:0], counts[:0]
@@ -315,17 +319,21 @@ def _look_up(pairs: np.ndarray, counted: PairCounts) -> np.ndarray:
     return found
 
 
+def _described(piece: Piece, counted: PairCounts) -> pa.RecordBatch:
+    counts = _look_up(piece.pairs, counted)
+    best = counts == counted.best[(piece.pairs % U64(len(counted.best))).astype(np.int64)]
+    links = [np.diff(piece.pair_bounds), _sums(best.astype(np.int64), piece.pair_bounds), _sums(counts, piece.pair_bounds)]
+    totals = [_sums(of_words[piece.codes], piece.bounds) * piece.whole for of_words in (*piece.numbers.T, *links)]
+    groups = [";".join([piece.groups[i] for i in piece.codes[start:stop]]) if whole else "" for start, stop, whole in zip(piece.bounds, piece.bounds[1:], piece.whole)]
+    names = ["n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum"]
+    return pa.record_batch({"doc_id": piece.rows["doc_id"], **dict(zip(names, totals)), "groups": pa.array(groups, pa.string())})
+
+
 def _describe(paths: Tokenizers, counted: PairCounts) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches, paths):
-            counts = _look_up(piece.pairs, counted)
-            best = counts == counted.best[(piece.pairs % U64(len(counted.best))).astype(np.int64)]
-            links = _sums(np.stack([np.ones_like(counts), best, counts], 1), piece.pair_bounds)
-            totals = _sums(np.concatenate([piece.numbers, links], 1)[piece.codes], piece.bounds) * piece.whole[:, None]
-            bounds, codes = piece.bounds.tolist(), piece.codes.tolist()
-            groups = [";".join([piece.groups[i] for i in codes[start:stop]]) if whole else "" for start, stop, whole in zip(bounds, bounds[1:], piece.whole)]
-            names = ["n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum"]
-            yield pa.record_batch({"doc_id": piece.rows["doc_id"], **{name: totals[:, i] for i, name in enumerate(names)}, "groups": pa.array(groups, pa.string())})
+        for texts in pieces(batches, "text", PIECE_BYTES):
+            yield _described(_piece(texts, paths), counted)
+            pa.default_memory_pool().release_unused()
 
     return describe
 
