@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 from quarry.functions.text import normalize_text as _normalize
 from quarry.operators.order_stats import column_quantiles, modes, null_safe_join, quantile_row
 from quarry.operators.ranking import sequence_in_group
+from quarry.operators.selection import quantiles_of
 
 
 def _c(name: str) -> Column:
@@ -144,14 +145,15 @@ def _fence_row(df: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
 def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Rows inside every column's fences, inclusive; NULLs drop.
 
-    Fences come from the unfiltered input, as one broadcast row.
+    Fences come from the unfiltered input. They are plain numbers in the filter, so a
+    scan can skip row groups by them.
     """
-    fences = _fence_row(df, cols, k)
     cond = F.lit(True)
-    for i, c in enumerate(cols):
-        cond = cond & _c(c).between(F.col(f"__lo{i}"), F.col(f"__hi{i}"))
-    drop = [f"__lo{i}" for i in range(len(cols))] + [f"__hi{i}" for i in range(len(cols))]
-    return df.crossJoin(F.broadcast(fences)).filter(cond).drop(*drop)
+    for c, quartiles in zip(cols, quantiles_of(df, cols, [0.25, 0.75])):
+        q1, q3 = quartiles or (None, None)
+        inside = _c(c).between(q1 - k * (q3 - q1), q3 + k * (q3 - q1)) if quartiles else F.lit(False)
+        cond = cond & inside
+    return df.filter(cond)
 
 
 def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:

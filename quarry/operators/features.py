@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_position
+from quarry.operators.selection import values_at_ranks
 
 
 def _c(name: str) -> Column:
@@ -154,3 +155,17 @@ def standard_scaler(train: DataFrame, apply_to: DataFrame, cols: Sequence[str],
 
 def minmax_scaler(train: DataFrame, apply_to: DataFrame, cols: Sequence[str], suffix: str = "_mm") -> DataFrame:
     return minmax_apply(apply_to, minmax_fit(train, cols), cols, [c + suffix for c in cols])
+
+
+def rank_scores(df: DataFrame, measures: dict[str, Column], parts: int = 5) -> DataFrame:
+    """Score each row from 1 (worst) to ``parts`` (best) on every measure; larger is better.
+
+    The score is 1 + floor(parts w / n), where w of the n rows are strictly worse, so equal
+    values share a score. NULL is worst. The values at which scores change are found for all measures
+    together, by the scans of :mod:`quarry.operators.selection`; the rows are neither sorted nor shuffled.
+    """
+    filled = {name: F.coalesce(measure.cast("double"), F.lit(float("-inf"))) for name, measure in measures.items()}
+    # At least t rows are worse than a value if it is above the one at rank t - 1.
+    limits = values_at_ranks(df, list(filled.values()), lambda n: [max(-(-part * n // parts) - 1, 0) for part in range(1, parts)])
+    scores = {name: sum((F.when(value > F.lit(limit), 1).otherwise(0) for limit in found.values), F.lit(1)) for (name, value), found in zip(filled.items(), limits)}
+    return df.withColumns(scores)

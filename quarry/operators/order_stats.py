@@ -1,6 +1,6 @@
-"""Exact quantiles and modes from value counts.
+"""Exact quantiles and modes of groups, from value counts.
 
-Rows are first reduced to distinct values with their counts, so each value crosses
+Quantiles of whole columns are found by :mod:`quarry.operators.selection`. For groups, rows are first reduced to distinct values with their counts, so each value crosses
 the shuffle once. A distributed running count then places every value, and the order
 statistics around each quantile are picked with a plain aggregate. No task ever holds
 the values of a whole column or group.
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_cumsum
+from quarry.operators.selection import quantiles_of
 
 
 def _c(name: str) -> Column:
@@ -46,9 +47,13 @@ def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 
 def quantile_row(df: DataFrame, cols: Sequence[str], probs: Sequence[float], prefix: str = "__q") -> DataFrame:
-    """One row with an array of quantiles for each column, NULL for a column without values."""
-    long = column_quantiles(df, cols, probs)
-    return long.agg(*[F.max(F.when(F.col("column_name") == c, F.col("q"))).alias(f"{prefix}{i}") for i, c in enumerate(cols)])
+    """One row with an array of quantiles for each column, NULL for a column without values.
+
+    They are found when this is called, by the few scans of :mod:`quarry.operators.selection`.
+    """
+    found = quantiles_of(df, cols, probs)
+    value = lambda qs: F.array(*map(F.lit, qs)) if qs else F.lit(None).cast("array<double>")
+    return df.sparkSession.range(0, 1, 1, 1).select(*[value(qs).alias(f"{prefix}{i}") for i, qs in enumerate(found)])
 
 
 def modes(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "mode") -> DataFrame:

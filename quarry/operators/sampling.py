@@ -2,18 +2,19 @@
 
 Rows are ordered by a seeded 64-bit hash of their key columns, which depends
 only on the row's own values: the same seed picks the same rows however the
-data is partitioned, and exact sizes come from positions in hash order.
+data is partitioned. The hash of the last chosen row is found by counting, so rows are
+neither sorted nor moved to be chosen.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import global_position
+from quarry.operators.selection import values_at_ranks
 
 
 def seeded_hash(seed: int, keys: Sequence[str]) -> Column:
@@ -25,33 +26,34 @@ def slovin_size(n: int, error: float) -> int:
     return int(math.ceil(n / (1.0 + n * error * error)))
 
 
-def sample_n(df: DataFrame, n: int, key: Sequence[str], seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement, chosen by ``seed``.
+def _chosen(df: DataFrame, size: Callable[[int], int], key: Sequence[str], seed: int) -> Column:
+    """A condition that holds for the first ``size(rows)`` rows in the order of their hash, then of ``key``."""
+    order = [seeded_hash(seed, key), *[F.col(f"`{k}`") for k in key]]
+    short = F.shiftright(order[0], 11)  # as much of the hash as a double holds exactly
+    last = values_at_ranks(df, [short], lambda n: [min(size(n), n) - 1] if size(n) > 0 else [])[0]
+    if not last.values:
+        return F.lit(False)
+    # Rows that share the last short hash, nearly always one, are told apart by the rest of the order.
+    tied = df.select(*[c.alias(f"o{i}") for i, c in enumerate(order)], short.alias("short")).where(F.col("short") == int(last.values[0])).drop("short")
+    left = min(size(last.count), last.count) - last.smaller[0]
+    limit = tied.orderBy(*tied.columns).limit(left).orderBy(*[F.desc(c) for c in tied.columns]).first()
+    return F.struct(*order) <= F.struct(*[F.lit(value).cast(field.dataType) for value, field in zip(limit, tied.schema)])
 
-    ``key`` must identify rows. They are numbered in hash order across range
-    partitions.
-    """
-    order = [seeded_hash(seed, key)] + [F.col(f"`{k}`") for k in key]
-    pos = global_position(df.withColumn("__h", order[0]), [F.col("__h")] + order[1:], "__pos")
-    return pos.filter(F.col("__pos") <= n).drop("__h", "__pos")
+
+def sample_n(df: DataFrame, n: int, key: Sequence[str], seed: int = 42) -> DataFrame:
+    """Exactly min(n, rows) rows without replacement, chosen by ``seed``. ``key`` must identify rows."""
+    return df.filter(_chosen(df, lambda rows: n, key, seed))
 
 
 def sample_slovin(df: DataFrame, error: float, key: Sequence[str], seed: int = 42) -> DataFrame:
-    """Sample sized by Slovin's formula (one count, then ``sample_n``)."""
-    return sample_n(df, slovin_size(df.count(), error), key, seed)
+    """Sample sized by Slovin's formula. ``key`` must identify rows."""
+    return df.filter(_chosen(df, lambda rows: slovin_size(rows, error), key, seed))
 
 
 def train_test_split(df: DataFrame, test_size: float, key: Sequence[str], seed: int = 42, name: str = "split") -> DataFrame:
-    """Label exactly ceil(N × test_size) rows 'test' and the rest 'train'.
-
-    The test rows are the first positions in seeded-hash order, numbered across
-    range partitions; the result does not depend on the partitioning.
-    """
-    total = df.count()
-    k = int(math.ceil(total * test_size))
-    h = seeded_hash(seed, key)
-    pos = global_position(df.withColumn("__h", h), [F.col("__h")] + [F.col(f"`{c}`") for c in key], "__pos")
-    return pos.withColumn(name, F.when(F.col("__pos") <= k, "test").otherwise("train")).drop("__h", "__pos")
+    """Label exactly ceil(N × test_size) rows 'test' and the rest 'train', whatever the partitioning. ``key`` must identify rows."""
+    test = _chosen(df, lambda rows: int(math.ceil(rows * test_size)), key, seed)
+    return df.withColumn(name, F.when(test, "test").otherwise("train"))
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], n: int, key: Sequence[str], seed: int = 42) -> DataFrame:

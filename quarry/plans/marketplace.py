@@ -519,8 +519,7 @@ FROM mkt_orders GROUP BY 1 HAVING COUNT(DISTINCT order_id) > 1
 
 def orders_sample_slovin(spark: SparkSession, data_dir: str, error: float = 0.05, seed: int = 42) -> DataFrame:
     """A seeded sample of orders sized by Slovin's formula (exact size, repeatable)."""
-    o = read_table(spark, data_dir, "mkt_orders").select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
-    return sample_slovin(o, error, ["order_id"], seed)
+    return sample_slovin(read_table(spark, data_dir, "mkt_orders"), error, ["order_id"], seed)
 
 
 def freight_price_scatter_sample(spark: SparkSession, data_dir: str, n: int = 500, seed: int = 42) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import dates
-from quarry.operators import clean, profile, ranking, stats
+from quarry.operators import clean, features, pairs, profile, ranking, stats
+from quarry.plans.common import write_new_table
+from quarry.session import cut_lineage, new_output_dir
+from quarry.sources.catalog import delete_where, update_where
+from quarry.sources.files import MISSING, scan_csv, sink_csv
 from quarry.sources.tables import read_table
 
 RETAIL_OUTPUT_COLUMNS = [
@@ -81,10 +87,10 @@ RETAIL_TRIMMED_LINES_SQL = _TRIMMED_SQL + "SELECT * FROM t"
 
 
 def _leaders(t: DataFrame, key: str, k: int = 5) -> DataFrame:
-    by = t.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("revenue").alias("revenue"))
-    best = ranking.top_k(by, [F.col("revenue").desc(), F.col(key).asc()], k)
+    by = t.groupBy(key).agg(F.sum("revenue").alias("revenue"))
+    best = ranking.top_k(by.filter(F.col(key).isNotNull()), [F.col("revenue").desc(), F.col(key).asc()], k)
     top_total = best.agg(F.sum("revenue").alias("__top"))
-    all_total = t.agg(F.sum("revenue").alias("__all"))
+    all_total = by.agg(F.sum("revenue").alias("__all"))
     return best.crossJoin(F.broadcast(top_total)).crossJoin(F.broadcast(all_total)).select(
         F.col("rank").cast("int").alias("rank"), key, "revenue",
         F.try_divide(F.col("revenue") * 100.0, F.col("__top")).alias("pct_of_top"),
@@ -159,7 +165,7 @@ RETAIL_RFM_SQL = _RFM_SQL + "SELECT * FROM rfm"
 
 def retail_rfm_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Best ``k`` customers on each RFM measure (least recent days, most invoices, most spend)."""
-    r = retail_rfm(spark, data_dir)
+    r = cut_lineage(retail_rfm(spark, data_dir))
     parts = []
     for measure, asc in (("recency", True), ("frequency", False), ("monetary", False)):
         order = [F.col(measure).asc() if asc else F.col(measure).desc(), F.col("customer_id").asc()]
@@ -203,3 +209,112 @@ def _corr_sql() -> str:
 
 
 RETAIL_CORRELATION_MATRIX_SQL = _corr_sql()
+
+
+def _segment(r: Column, f: Column, m: Column) -> Column:
+    """A label for the three scores: how recent a customer is, and how much they buy."""
+    worth = f + m
+    return (
+        F.when((r >= 4) & (worth >= 8), "champions")
+        .when((r >= 3) & (worth >= 6), "loyal")
+        .when((r >= 4) & (worth <= 4), "new")
+        .when(r >= 3, "promising")
+        .when(worth >= 7, "cannot lose")
+        .when(worth >= 4, "at risk")
+        .otherwise("lost")
+    )
+
+
+def retail_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of 1 to 5 for each customer's recency, frequency and monetary value, and a segment label for campaigns."""
+    customers = cut_lineage(retail_rfm(spark, data_dir))
+    measures = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.round("monetary", 2)}
+    return features.rank_scores(customers, measures).withColumn("segment", _segment(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+
+
+RETAIL_CUSTOMER_SEGMENTS_SQL = _RFM_SQL + """,
+w AS (SELECT *, COUNT(*) OVER () AS n, RANK() OVER (ORDER BY recency DESC) - 1 AS wr, RANK() OVER (ORDER BY frequency) - 1 AS wf,
+      RANK() OVER (ORDER BY round(monetary, 2)) - 1 AS wm FROM rfm),
+s AS (SELECT customer_id, recency, frequency, monetary, CAST(1 + 5 * wr // n AS INTEGER) AS r_score,
+      CAST(1 + 5 * wf // n AS INTEGER) AS f_score, CAST(1 + 5 * wm // n AS INTEGER) AS m_score FROM w)
+SELECT *, CASE WHEN r_score >= 4 AND f_score + m_score >= 8 THEN 'champions' WHEN r_score >= 3 AND f_score + m_score >= 6 THEN 'loyal'
+  WHEN r_score >= 4 AND f_score + m_score <= 4 THEN 'new' WHEN r_score >= 3 THEN 'promising' WHEN f_score + m_score >= 7 THEN 'cannot lose'
+  WHEN f_score + m_score >= 4 THEN 'at risk' ELSE 'lost' END AS segment FROM s
+"""
+
+
+def retail_bought_together(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` pairs of products that most invoices share, with their lift over chance, as candidates for bundle offers."""
+    bought = retail_trimmed_lines(spark, data_dir).filter(F.col("quantity") > 0)
+    best = pairs.top_pairs(bought, F.col("invoice_no"), F.col("stock_code"), k)
+    chance = F.col("groups_a").cast("double") * F.col("groups_b")
+    return best.select(
+        F.col("rank").cast("int").alias("rank"), F.col("item_a").alias("stock_a"), F.col("item_b").alias("stock_b"),
+        F.col("groups").alias("invoices"), (F.col("groups").cast("double") * F.col("all_groups") / chance).alias("lift"),
+    )
+
+
+RETAIL_BOUGHT_TOGETHER_SQL = _TRIMMED_SQL + """,
+c AS (SELECT DISTINCT invoice_no, stock_code FROM t WHERE quantity > 0),
+s AS (SELECT stock_code, COUNT(*) AS n FROM c GROUP BY 1),
+p AS (SELECT a.stock_code AS stock_a, b.stock_code AS stock_b, COUNT(*) AS invoices
+      FROM c a JOIN c b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code GROUP BY 1, 2)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY invoices DESC, stock_a, stock_b) AS INTEGER) AS rank, stock_a, stock_b, invoices,
+       CAST(invoices AS DOUBLE) * (SELECT COUNT(DISTINCT invoice_no) FROM c) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM p JOIN s x ON x.stock_code = stock_a JOIN s y ON y.stock_code = stock_b QUALIFY rank <= 20
+"""
+
+
+def retail_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month come back in later months.
+
+    Lines are first reduced to one row for each customer and month, which bounds the window by the calendar.
+    """
+    month = dates.month_start(F.col("invoice_ts"))
+    active = retail_trimmed_lines(spark, data_dir).select("customer_id", month.alias("month")).dropna().distinct()
+    cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    counted = cohorts.groupBy("cohort", (months("month") - months("cohort")).alias("month_no")).agg(F.count("*").alias("customers"))
+    # Everyone in a cohort is active in its first month.
+    size = F.max(F.when(F.col("month_no") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counted.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
+RETAIL_COHORT_RETENTION_SQL = _TRIMMED_SQL + """,
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS m FROM t WHERE customer_id IS NOT NULL AND invoice_ts IS NOT NULL),
+firsts AS (SELECT customer_id, MIN(m) AS cohort FROM a GROUP BY 1), z AS (SELECT cohort, COUNT(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, m) AS INTEGER) AS month_no, COUNT(*) AS customers, ANY_VALUE(cohort_size) AS cohort_size,
+       COUNT(*) / ANY_VALUE(cohort_size) AS retention
+FROM a JOIN firsts USING (customer_id) JOIN z USING (cohort) GROUP BY 1, 2
+"""
+
+
+def correct_lines(lines: DataFrame, not_products: Sequence[str] = ("POST", "DOT", "M", "C2"), unknown_country: str = "Unspecified") -> DataFrame:
+    """Drop lines of postage, fees and other non-products and lines without a price; set an unknown country to NULL.
+
+    A condition that is NULL neither drops nor changes a line. The order of the three corrections doesn't matter.
+    """
+    kept = delete_where(delete_where(lines, F.col("stock_code").isin(*not_products)), F.col("unit_price") == 0)
+    return update_where(kept, F.col("country") == unknown_country, {"country": F.lit(None).cast("string")})
+
+
+def retail_line_corrections(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the corrected invoice lines to a new table at ``path`` and read it back."""
+    return write_new_table(correct_lines(read_table(spark, data_dir, "retail_lines")), path or new_output_dir(spark, "retail_lines"))
+
+
+RETAIL_LINE_CORRECTIONS_SQL = """
+SELECT * REPLACE (CASE WHEN country = 'Unspecified' THEN NULL ELSE country END AS country) FROM retail_lines
+WHERE (stock_code NOT IN ('POST', 'DOT', 'M', 'C2') OR stock_code IS NULL) AND (unit_price <> 0 OR unit_price IS NULL)
+"""
+
+
+def retail_csv_exchange(spark: SparkSession, data_dir: str, path: str | None = None, missing: Sequence[str] = MISSING) -> DataFrame:
+    """Export the invoice lines as CSV files to a new folder and read them back without loss."""
+    lines, path = read_table(spark, data_dir, "retail_lines"), path or new_output_dir(spark, "retail_csv")
+    sink_csv(lines, path)
+    return scan_csv(spark, path, lines.schema, missing)
+
+
+_EXCHANGED = "CASE WHEN {0} NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None', '#N/A') THEN {0} END AS {0}"
+RETAIL_CSV_EXCHANGE_SQL = f"SELECT * REPLACE ({', '.join(map(_EXCHANGED.format, ['stock_code', 'description', 'invoice_date', 'country']))}) FROM retail_lines"

@@ -2,49 +2,53 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    na_values: Iterable[str] = ("", "NA", "N/A", "NaN", "null", "NULL"),
-    multiline: bool = False,
-) -> DataFrame:
-    """Read headed CSV files (a file, folder or glob on any Hadoop file system).
+#: Texts that stand for a missing value.
+MISSING = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "#N/A")
+#: Quotes are doubled inside quotes, as most tools expect, so backslashes are plain characters.
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
-    With a declared ``schema`` the columns are read as text, tokens listed in
-    ``na_values`` become NULL, and only then are values cast (``try_cast``), so
-    a stray ``NA`` in a number column is missing rather than an error. Without a
-    schema, types are inferred (an extra pass over the data; opt-in only).
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, missing: Iterable[str] = MISSING) -> DataFrame:
+    """Read headed CSV files (a file, folder or glob on any Hadoop file system) as :func:`sink_csv` writes them.
+
+    Columns get the types of ``schema``. Text that equals one of ``missing`` exactly becomes NULL; without ``""`` among
+    them, quoted empty text stays apart from NULL. A number, date or flag that can't be read is NULL.
+    Values may hold line breaks, so each file is read by one task. Without a schema, types are
+    inferred, which takes another pass over the data.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+    # Only a missing field can be NULL at first: no text equals this name.
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=f"missing-{uuid.uuid4().hex}")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
-    raw = reader.schema(text_schema).csv(path)
-    tokens = list(na_values)
-    cols = []
-    for field in schema.fields:
-        c = F.col(f"`{field.name}`")
-        if tokens:
-            c = F.when(F.trim(c).isin(tokens), F.lit(None)).otherwise(c)
-        if not isinstance(field.dataType, StringType):
-            c = c.try_cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
-
-
-def sink_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write with a header and no index; the output is a folder of part files."""
-    df.write.mode(mode).option("header", True).csv(path)
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    texts, tokens = reader.schema(StructType([StructField(field.name, StringType()) for field in fields])).csv(path), list(missing)
+    columns = []
+    for field in fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            value = F.when(~value.isin(tokens), value) if tokens else value
+        else:
+            value = value.try_cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return texts.select(*columns)
+
+
+def sink_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a new folder of CSV files with a header each, from which :func:`scan_csv` gets every value back.
+
+    NULL is an empty field and empty text a quoted one. The size of a file is bounded, as a
+    reader that allows line breaks in values can't split it.
+    """
+    options = {**_DIALECT, "nullValue": "", "emptyValue": '""', "maxRecordsPerFile": rows_per_file}
+    df.write.mode("errorifexists").options(**options).csv(path)
 
 
 def from_records(spark: SparkSession, rows: Sequence[Sequence] | Sequence[dict], schema: StructType | str) -> DataFrame:
