@@ -178,10 +178,13 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFram
 
 
 def zscore_outliers(df: DataFrame, col: str, threshold: float = 3.0) -> DataFrame:
-    """Rows whose |z| (sample std) exceeds ``threshold``."""
+    """Add ``z_score`` (with the sample deviation) and ``is_outlier``, true beyond ``threshold`` on either side.
+
+    Without spread, or for NULL, ``z_score`` is NULL and ``is_outlier`` false.
+    """
     fit = df.agg(F.avg(_c(col)).alias("__mu"), F.stddev_samp(_c(col)).alias("__sd"))
-    z = F.try_divide(_c(col) - F.col("__mu"), F.col("__sd"))
-    return df.crossJoin(F.broadcast(fit)).filter(F.abs(z) > threshold).drop("__mu", "__sd")
+    scored = df.crossJoin(F.broadcast(fit)).withColumn("z_score", F.try_divide(_c(col) - F.col("__mu"), F.col("__sd")))
+    return scored.withColumn("is_outlier", F.coalesce(F.abs("z_score") > threshold, F.lit(False))).drop("__mu", "__sd")
 
 
 def replace_outliers(df: DataFrame, col: str, how: str = "fence", k: float = 1.5) -> DataFrame:

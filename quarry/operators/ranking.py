@@ -8,17 +8,19 @@ numbers rows inside each partition, and adds per-partition offsets. The offsets
 table has one row per partition, a size bounded by the partition count, so it
 is broadcast.
 
-Within-group sequences (lag, copy numbers) reuse the global position: the group
-start comes from a grouped ``min`` and the neighbour rows from an equi-join on
-position, so no group is ever sorted inside one task.
+Within-group sequences (copy numbers) reuse the global position, with the group's
+start from a grouped ``min``. Where earlier rows are needed (lag, moving averages), each
+range also gets the last rows of the range before it. So no group is ever sorted inside
+one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from quarry.session import cut_lineage
 
@@ -159,6 +161,27 @@ def sequence_in_group(
     return out.withColumn(name, (F.col("__gp") - F.col("__g0") + 1).cast("int")).drop("__gp", "__g0")
 
 
+def with_rows_before(df: DataFrame, order: Sequence[Column | str], reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
+    """Add window columns that look back over up to ``reach`` rows of the whole table in ``order``.
+
+    ``columns`` gets the window and returns the new columns by name. Each sorted range is handled by one task, to
+    which the last ``reach`` rows (one or more) before the range are copied, so no row is looked up in another table.
+    """
+    tagged = _ranged_and_tagged(df, order)
+    place = F.struct(_PID, _MID)
+    # The last rows of each range: ``reach`` rows for each partition, so one task can put them in order.
+    last = F.row_number().over(Window.partitionBy(_PID).orderBy(F.desc(_MID)))
+    tails = tagged.withColumn("__last", last).filter(F.col("__last") <= reach).drop("__last")
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    before = Window.orderBy(place)
+    edges = tails.select(
+        _PID, F.lag(_PID).over(before).alias("__other"), F.collect_list(row).over(before.rowsBetween(-reach, -1)).alias("__rows")
+    ).filter(F.col("__other") != F.col(_PID))
+    copied = edges.select(_PID, F.posexplode("__rows").alias("__at", "__row")).select("__row.*", _PID, (F.col("__at") - reach).cast("bigint").alias(_MID))
+    both = tagged.withColumn("__own", F.lit(True)).unionByName(copied.withColumn("__own", F.lit(False)))
+    return both.withColumns(columns(Window.partitionBy(_PID).orderBy(_MID))).filter("__own").drop(_PID, _MID, "__own")
+
+
 def lag_in_group(
     df: DataFrame,
     by: Sequence[str],
@@ -167,28 +190,18 @@ def lag_in_group(
     offsets: Sequence[int] = (1,),
     names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``lag(value, n)`` within groups for each ``n`` in ``offsets``, skew-safe.
+    """``lag(value, n)`` within groups for each ``n`` in ``offsets``; a group may spread over many tasks.
 
-    Each row is tagged with its global position; the row ``n`` places earlier
-    is fetched with an equi-join on position (unique keys, so no skew) and kept
-    only if it belongs to the same group.
+    The row ``n`` places earlier in the whole table counts if it belongs to the same group (NULL keys form a group).
     """
     names = list(names) if names else [f"{value}_lag{n}" for n in offsets]
     sort = [F.col(b).asc_nulls_last() for b in by] + _as_sort(order)
-    pos = global_position(df, sort, "__gp")
-    out = pos
-    for n, name in zip(offsets, names):
-        prev = pos.select(
-            (F.col("__gp") + n).alias("__gp"),
-            *[F.col(b).alias(f"__pb{i}") for i, b in enumerate(by)],
-            F.col(value).alias(name),
-        )
-        out = out.join(prev, "__gp", "left")
-        same = F.lit(True)
-        for i, b in enumerate(by):
-            same = same & F.col(b).eqNullSafe(F.col(f"__pb{i}"))
-        out = out.withColumn(name, F.when(same, F.col(name))).drop(*[f"__pb{i}" for i in range(len(by))])
-    return out.drop("__gp")
+    group = F.struct(F.lit(0).alias("none"), *[F.col(b) for b in by])
+
+    def earlier(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.when(F.lag(group, n).over(window).eqNullSafe(group), F.lag(value, n).over(window)) for n, name in zip(offsets, names)}
+
+    return with_rows_before(df, sort, max(offsets), earlier)
 
 
 def global_cumsum(df: DataFrame, order: Sequence[Column | str], value: str, name: str = "cumsum") -> DataFrame:

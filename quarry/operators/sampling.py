@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.profile import describe_numeric
 from quarry.operators.selection import values_at_ranks
 
 
@@ -70,9 +71,9 @@ def sample_per_group(df: DataFrame, by: Sequence[str], n: int, key: Sequence[str
 
 
 def compare_sample(sample: DataFrame, population: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Numeric summaries of sample and population side by side (``source`` column)."""
-    from quarry.operators.profile import describe_numeric
-
-    return describe_numeric(sample, cols).withColumn("source", F.lit("sample")).unionByName(
-        describe_numeric(population, cols).withColumn("source", F.lit("population"))
-    )
+    """Numeric summaries side by side, one row for each column: ``all_*`` of the population and ``sample_*``."""
+    sides = []
+    for prefix, df in (("all", population), ("sample", sample)):
+        described = describe_numeric(df, cols)
+        sides.append(described.select("column_name", *[F.col(c).alias(f"{prefix}_{c}") for c in described.columns if c != "column_name"]))
+    return sides[0].join(sides[1], "column_name")

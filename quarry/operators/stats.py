@@ -52,11 +52,6 @@ def dispersion(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _pair_masked(x: str, y: str) -> tuple[Column, Column]:
-    both = _c(x).isNotNull() & _c(y).isNotNull()
-    return F.when(both, _c(x).cast("double")), F.when(both, _c(y).cast("double"))
-
-
 def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sample covariance of every ordered pair over rows where both exist; long form."""
     return pair_matrix(df, cols, with_cov=True, with_r=False)
@@ -73,38 +68,42 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def pair_matrix(df: DataFrame, cols: Sequence[str], with_cov: bool, with_r: bool) -> DataFrame:
-    aggs = []
-    pairs = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            if j < i:
-                continue
-            mx, my = _pair_masked(x, y)
-            aggs += [
-                F.covar_samp(mx, my).alias(f"__cov_{i}_{j}"),
-                F.stddev_samp(mx).alias(f"__sx_{i}_{j}"),
-                F.stddev_samp(my).alias(f"__sy_{i}_{j}"),
-            ]
-            pairs.append((i, j))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            a, b = (i, j) if i <= j else (j, i)
-            cov = F.col(f"__cov_{a}_{b}")
-            sx, sy = F.col(f"__sx_{a}_{b}"), F.col(f"__sy_{a}_{b}")
-            fields = [F.lit(x).alias("x"), F.lit(y).alias("y")]
-            if with_cov:
-                fields.append(cov.alias("cov"))
-            if with_r:
-                if i == j:
-                    r = F.when(sx > 0, F.lit(1.0))
-                else:
-                    r = F.when((sx > 0) & (sy > 0), F.try_divide(cov, sx * sy))
-                    r = F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
-                fields.append(r.alias("r"))
-            structs.append(F.struct(*fields))
-    return wide.select(F.explode(F.array(*structs)).alias("__p")).select("__p.*")
+    """``cov`` and ``r`` of every ordered pair of columns.
+
+    Rows are grouped by which columns are NULL. Each group has one sum for each column and one for each
+    product, shared by all pairs, and a pair adds up the groups that have both columns. Values
+    are taken relative to their column's mean, which keeps the sums small.
+    """
+    numbers = range(len(cols))
+    means = df.agg(*[F.avg(_c(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    x = [F.col(f"x{i}") for i in numbers]
+    centred = df.select(*[(_c(c).cast("double") - F.lit(means[i] or 0.0)).alias(f"x{i}") for i, c in enumerate(cols)])
+    # A row of NULLs changes no sum, but gives every pair a row even if the table is empty.
+    centred = centred.union(df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(None).cast("double") for _ in cols]))
+    products = {(i, j): F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in numbers for j in numbers if i <= j}
+    alone = [f(x[i]).alias(f"{name}{i}") for i in numbers for name, f in (("s", F.sum), ("lo", F.min), ("hi", F.max))]
+    sums = centred.groupBy(F.array(*[v.isNotNull() for v in x]).alias("there")).agg(F.count("*").alias("n"), *alone, *products.values())
+
+    def part(i: int, j: int) -> Column:
+        both = F.col("there")[i] & F.col("there")[j]
+        of = {"n": "n", "sx": f"s{i}", "sy": f"s{j}", "xx": f"p{i}_{i}", "yy": f"p{j}_{j}", "xy": f"p{i}_{j}", "lx": f"lo{i}", "hx": f"hi{i}", "ly": f"lo{j}", "hy": f"hi{j}"}
+        return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), *[F.when(both, F.col(c)).alias(name) for name, c in of.items()])
+
+    parts = sums.select(F.explode(F.array(*[part(i, j) for i, j in products])).alias("p")).select("p.*")
+    pairs = parts.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "xx", "yy", "xy")], *[F.min(c).alias(c) for c in ("lx", "ly")], *[F.max(c).alias(c) for c in ("hx", "hy")]
+    )
+    moment = lambda product, a, b: F.col(product) - F.col(a) * F.col(b) / F.col("n")
+    cov = F.when(F.col("n") > 1, moment("xy", "sx", "sy") / (F.col("n") - 1))
+    r = moment("xy", "sx", "sy") / F.sqrt(moment("xx", "sx", "sx")) / F.sqrt(moment("yy", "sy", "sy"))
+    # Whether a column is constant on these rows is told by its ends, not by a rounded variance.
+    varies = (F.col("lx") < F.col("hx")) & (F.col("ly") < F.col("hy"))
+    r = F.when(varies, F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))))
+    names = F.array(*map(F.lit, cols))
+    wanted = [cov.alias("cov")] * with_cov + [r.alias("r")] * with_r
+    one = pairs.select("i", "j", *wanted)
+    other = one.where("i < j").select(F.col("j").alias("i"), F.col("i").alias("j"), *one.columns[2:])
+    return one.unionByName(other).select(names[F.col("i")].alias("x"), names[F.col("j")].alias("y"), *one.columns[2:])
 
 
 def correlated_pairs(matrix: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -10,7 +10,7 @@ from quarry.functions.mathx import AS241_A, AS241_B, AS241_C, AS241_D, AS241_E,
 from quarry.operators import chartdata, clean, features, stats
 from quarry.operators.order_stats import column_quantiles, modes, null_safe_join
 from quarry.operators.ranking import global_cumsum
-from quarry.operators.sampling import train_test_split
+from quarry.operators.sampling import compare_sample, sample_slovin, train_test_split
 from quarry.plans.common import ITEMS_WITH_CATEGORY_SQL, items_with_category
 from quarry.sources.tables import read_table
 
@@ -271,3 +271,9 @@ SELECT installments, count, count / total AS pmf,
        SUM(count) OVER (ORDER BY installments) / total AS cdf, wsum / total AS expected
 FROM c, t
 """
+
+
+def item_sample_vs_all(spark: SparkSession, data_dir: str, error: float = 0.025, seed: int = 42) -> DataFrame:
+    """A random sample of order items beside all items, to judge whether the sample is representative."""
+    items = read_table(spark, data_dir, "mkt_order_items").select("order_id", "order_item_id", "price", "freight_value", (F.col("price") + F.col("freight_value")).alias("total"))
+    return compare_sample(sample_slovin(items, error, ["order_id", "order_item_id"], seed), items, ["price", "freight_value", "total"])

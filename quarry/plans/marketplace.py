@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions import dates
 from quarry.functions.text import normalize_text
-from quarry.operators import features, ranking, reshape
+from quarry.operators import clean, features, ranking, reshape
 from quarry.operators.relational import set_membership
 from quarry.operators.sampling import sample_per_group, sample_slovin
+from quarry.operators.selection import quantiles_of
 from quarry.plans.common import items_with_category, items_with_purchase, ts_ntz, year_range
 from quarry.sources.tables import read_table
 
@@ -533,3 +534,19 @@ def freight_price_scatter_sample(spark: SparkSession, data_dir: str, n: int = 50
     j = items.join(first_pay, "order_id", "left")
     picked = sample_per_group(j, ["payment_type"], n, ["order_id", "order_item_id"], seed)
     return picked.select("payment_type", "order_id", "order_item_id", "price", "freight_value")
+
+
+def payment_outlier_repair(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Payments with their z-score; values far from the mean are replaced by the median of all."""
+    payments = read_table(spark, data_dir, "mkt_payments").select("order_id", "payment_sequential", "payment_value")
+    median = (quantiles_of(payments, ["payment_value"], [0.5])[0] or [None])[0]
+    repaired = F.when(F.col("is_outlier"), F.lit(median)).otherwise(F.col("payment_value"))
+    return clean.zscore_outliers(payments, "payment_value", threshold).withColumn("value_repaired", repaired)
+
+
+PAYMENT_OUTLIER_REPAIR_SQL = """
+WITH f AS (SELECT AVG(payment_value) AS mu, STDDEV_SAMP(payment_value) AS sd, quantile_cont(payment_value, 0.5) AS med FROM mkt_payments),
+z AS (SELECT order_id, payment_sequential, payment_value, CASE WHEN sd > 0 THEN (payment_value - mu) / sd END AS z_score, med FROM mkt_payments, f)
+SELECT order_id, payment_sequential, payment_value, z_score, COALESCE(ABS(z_score) > 3, FALSE) AS is_outlier,
+       CASE WHEN ABS(z_score) > 3 THEN med ELSE payment_value END AS value_repaired FROM z
+"""
