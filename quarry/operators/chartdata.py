@@ -54,36 +54,47 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     )
 
 
+#: Cells for each bandwidth, and terms of the series that stands for a cell's values.
+_CELLS, _TERMS = 8, 24
+
+
 def kde(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from min - 3h to max + 3h.
 
-    Bandwidth h = s·n^(-1/5) (Scott's rule, sample std). Values are first
-    reduced to (distinct value, count), then each is expanded over the grid and
-    summed per grid point with partial aggregation: work is distinct values ×
-    points, and only ``points`` rows per partition cross the shuffle.
-    Where all values are equal there is no bandwidth, and the densities are NULL.
+    Bandwidth h = s·n^(-1/5) (Scott's rule, sample std). Where all values are equal there is
+    no bandwidth, and the densities are NULL.
+
+    Values are summed up by narrow cells. With t and u the distances of a value and of a grid point from
+    the cell's centre, in bandwidths, the kernel is exp(-u²/2) times the sum of u^k · t^k exp(-t²/2) / k!,
+    so a cell needs one sum for each k. As |t| is at most 1/16, the series leaves out less than 1e-13 of a kernel
+    wherever it isn't 0 as a double. Work on the grid depends on the range in bandwidths, not on the number of values.
     """
     vals = df.select(_c(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    fit = vals.agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("mn"), F.max("v").alias("mx")
-    ).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    fit = fit.withColumn("lo", F.col("mn") - 3 * F.col("h")).withColumn(
-        "step", (F.col("mx") - F.col("mn") + 6 * F.col("h")) / (points - 1)
-    )
-    distinct = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    expanded = distinct.crossJoin(F.broadcast(fit.select("n", "h", "lo", "step"))).withColumn(
-        "point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-    )
-    x = F.col("lo") + F.col("point") * F.col("step")
-    z = F.try_divide(x - F.col("v"), F.col("h"))
-    kern = F.col("w") * F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-    dens = expanded.groupBy("point").agg(F.sum(kern).alias("__k"), F.first("n").alias("n"), F.first("h").alias("h"),
-                                         F.first("lo").alias("lo"), F.first("step").alias("step"))
-    return dens.select(
-        F.col("point").cast("int").alias("point"),
-        (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
-        F.try_divide(F.col("__k"), F.col("n") * F.col("h")).alias("density"),
+    fit = vals.agg(F.count("*").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("mn"), F.max("v").alias("mx")).filter("n > 0")
+    fit = fit.select("n", "mn", (F.col("s") * F.pow("n", F.lit(-0.2))).alias("h"), "mx").withColumn("lo", F.col("mn") - 3 * F.col("h"))
+    fit = fit.withColumn("step", (F.col("mx") - F.col("mn") + 6 * F.col("h")) / (points - 1))
+
+    h, centre = F.col("h"), F.col("mn") + (F.col("cell") + 0.5) * F.col("h") / _CELLS
+    placed = vals.crossJoin(F.broadcast(fit)).filter("h > 0").withColumn("cell", F.floor((F.col("v") - F.col("mn")) / h * _CELLS))
+    placed = placed.select("cell", ((F.col("v") - centre) / h).alias("t"))
+    weight = F.exp(-0.5 * F.col("t") * F.col("t"))
+    cells = placed.groupBy("cell").agg(*[(F.sum(F.pow("t", F.lit(float(k))) * weight) / float(math.factorial(k))).alias(f"m{k}") for k in range(_TERMS)])
+
+    # Farther than 39 bandwidths away a kernel is 0.
+    at = lambda x: (x - F.col("lo")) / F.col("step")
+    near = cells.crossJoin(F.broadcast(fit)).withColumns(
+        {"c": centre, "first": F.greatest(F.ceil(at(centre - 39 * h)), F.lit(0)), "last": F.least(F.floor(at(centre + 39 * h)), F.lit(points - 1))}
     )
+    near = near.filter("first <= last").withColumn("point", F.explode(F.sequence("first", "last")))
+    near = near.withColumn("u", (F.col("lo") + F.col("point") * F.col("step") - F.col("c")) / h)
+    series = F.col(f"m{_TERMS - 1}")
+    for k in reversed(range(_TERMS - 1)):
+        series = series * F.col("u") + F.col(f"m{k}")
+    sums = near.groupBy("point").agg((F.sum(F.exp(-0.5 * F.col("u") * F.col("u")) * series) / math.sqrt(2 * math.pi)).alias("k"))
+
+    grid = fit.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).join(sums, "point", "left")
+    density = F.try_divide(F.coalesce("k", F.lit(0.0)), F.col("n") * h)
+    return grid.select(F.col("point").cast("int").alias("point"), (F.col("lo") + F.col("point") * F.col("step")).alias("x"), density.alias("density"))
 
 
 def box_summary(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
