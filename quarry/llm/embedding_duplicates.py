@@ -99,12 +99,12 @@ def embedding_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding:
     One that is NULL, empty or zero, has a NULL or non-finite component or no label or id is
     linked with nothing. ``component_id`` is the smallest id reachable over links, its own
     included, and ``kept`` tells whether that is its own. Rows that repeat an id with an
-    equal vector count once.
+    equal vector count once. Vectors of different length are never linked.
     """
     vector = F.col(embedding).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = finite & F.exists(vector, lambda x: x != 0) & F.col(label).isNotNull() & F.col(vec_id).isNotNull()
-    named = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(label).cast("string").alias("label"), F.when(usable, vector).alias("vector"))
+    named = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.concat_ws(" ", F.size(vector), F.col(label).cast("string")).alias("label"), F.when(usable, vector).alias("vector"))
     key = F.when(F.col("vector").isNotNull(), F.sha2(F.concat_ws(",", "label", F.col("vector").cast("array<string>")), 256))
     keyed = named.withColumn("content", key)
     there = keyed.where("content is not null").dropDuplicates(["content", "vec_id"])

@@ -204,9 +204,11 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Of rows with the same id one stays.
     """
-    found = cut_lineage(near_duplicates(docs, doc_id, text).select(F.col("doc_id").alias("_id"), "kept").where("_id is not null"))
-    ids = found.groupBy("_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept"))
-    special = cut_lineage(ids.where("n > 1 or not kept"))
-    single = docs.join(special, F.col(doc_id) == F.col("_id"), "left_anti")
-    repeated = docs.join(special.where("kept"), F.col(doc_id) == F.col("_id"), "left_semi").dropDuplicates([doc_id])
+    names = {name.lower() for name in docs.columns}
+    own = next(name for name in (f"_id{'_' * n}" for n in range(len(names) + 1)) if name not in names)
+    found = cut_lineage(near_duplicates(docs, doc_id, text).select(F.col("doc_id").alias(own), F.col("kept").alias("stays")).where(F.col(own).isNotNull()))
+    ids = found.groupBy(own).agg(F.count("*").alias("n"), F.min("stays").alias("stays"))
+    special = cut_lineage(ids.where("n > 1 or not stays")).select(own, "stays")
+    single = docs.join(special.select(own), F.col(doc_id) == F.col(own), "left_anti")
+    repeated = docs.join(special.where("stays").select(own), F.col(doc_id) == F.col(own), "left_semi").dropDuplicates([doc_id])
     return single.unionByName(repeated)

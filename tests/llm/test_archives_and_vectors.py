@@ -60,3 +60,9 @@ def test_components_of_a_path_and_a_star(spark):
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 150)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_vectors_of_different_length_under_one_label(spark):
+    rows = [(1, [1.0, 2.0, 3.0], 0), (2, [1.0, 2.0, 3.0, 0.0], 0), (3, [2.0, 4.0, 6.0], 0), (4, [1.0, 2.0, 3.0, 0.01], 0), (5, [1.0, 2.0, 3.0], 1)]
+    found = embedding_duplicates.embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted((row.vec_id, row.component_id) for row in found.collect()) == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 5)]
