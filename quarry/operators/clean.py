@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from quarry.functions.text import normalize_text as _normalize
-from quarry.operators.order_stats import column_quantiles, modes, null_safe_join, quantile_row
+from quarry.operators.order_stats import column_quantiles, modes, null_safe_join, quantile_row, text_modes
 from quarry.operators.ranking import sequence_in_group
 from quarry.operators.selection import quantiles_of
 
@@ -95,7 +95,10 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    fitted = reduce(DataFrame.crossJoin, [modes(df, c, name=f"__f{i}") for i, c in enumerate(cols)])
+    if all(isinstance(df.schema[c].dataType, StringType) for c in cols):
+        fitted = text_modes(df, cols, "__f")
+    else:
+        fitted = reduce(DataFrame.crossJoin, [modes(df, c, name=f"__f{i}") for i, c in enumerate(cols)])
     return _fill(df, fitted, {c: f"__f{i}" for i, c in enumerate(cols)})
 
 
@@ -103,8 +106,13 @@ def impute_by_type(df: DataFrame) -> DataFrame:
     """Mode for text columns, median for numbers (whole numbers round half up)."""
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    out = impute_mode(df, texts) if texts else df
-    return (impute_median(out, numbers) if numbers else out).select(*[_c(c) for c in df.columns])
+    fitted = df.sparkSession.range(0, 1, 1, 1).drop("id")
+    if texts:
+        fitted = fitted.crossJoin(text_modes(df, texts, "__t"))
+    if numbers:
+        fitted = fitted.crossJoin(quantile_row(df, numbers, [0.5], "__a").select(*[F.col(f"__a{i}")[0].alias(f"__n{i}") for i in range(len(numbers))]))
+    fills = {c: f"__t{i}" for i, c in enumerate(texts)} | {c: f"__n{i}" for i, c in enumerate(numbers)}
+    return _fill(df, fitted, fills).select(*[_c(c) for c in df.columns])
 
 
 def impute_group_median(df: DataFrame, col: str, by: Sequence[str], name: str | None = None) -> DataFrame:

@@ -22,16 +22,17 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (), times: str | None = None) -> DataFrame:
     """``by...``, ``column_name`` and ``q``: quantiles by linear interpolation at ``(n - 1)p``.
 
     NULLs do not count; a column without values in a group has no row there. NULL keys
-    form a group.
+    form a group. A row stands for as many as the column ``times`` says, by default one.
     """
     keys = [f"__b{i}" for i in range(len(by))] + ["column_name"]
     each = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _c(c).cast("double").alias("__v")) for c in cols]))
-    stacked = df.select(*[_c(b).alias(f"__b{i}") for i, b in enumerate(by)], each.alias("__s")).select(*keys[:-1], "__s.*")
-    counts = stacked.filter(F.col("__v").isNotNull()).groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__n"))
+    weight = (_c(times) if times else F.lit(1)).cast("bigint").alias("__w")
+    stacked = df.select(*[_c(b).alias(f"__b{i}") for i, b in enumerate(by)], weight, each.alias("__s")).select(*keys[:-1], "__w", "__s.*")
+    counts = stacked.filter(F.col("__v").isNotNull()).groupBy(*keys, "__v").agg(F.sum("__w").alias("__n"))
     placed = global_cumsum(counts, [*keys, "__v"], "__n", "__cum")
     totals = placed.groupBy(*keys).agg(F.sum("__n").alias("__total"), F.min(F.col("__cum") - F.col("__n")).alias("__before"))
     totals = totals.select(*[F.col(k).alias(f"t{k}") for k in keys], "__total", "__before")
@@ -56,13 +57,25 @@ def quantile_row(df: DataFrame, cols: Sequence[str], probs: Sequence[float], pre
     return df.sparkSession.range(0, 1, 1, 1).select(*[value(qs).alias(f"{prefix}{i}") for i, qs in enumerate(found)])
 
 
-def modes(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "mode") -> DataFrame:
-    """The most frequent non-NULL value of each group, the smallest on ties; NULL without values."""
-    counts = df.groupBy(*[_c(b) for b in by], _c(col).alias("__v")).agg(F.count(_c(col)).alias("__n"))
+def modes(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "mode", times: str | None = None) -> DataFrame:
+    """The most frequent non-NULL value of each group, the smallest on ties; NULL without values.
+
+    A row stands for as many as the column ``times`` says, by default one.
+    """
+    number = F.sum(F.when(_c(col).isNotNull(), _c(times) if times else 1))
+    counts = df.groupBy(*[_c(b) for b in by], _c(col).alias("__v")).agg(number.alias("__n"))
     best = F.min_by(F.col("__v"), F.when(F.col("__v").isNotNull(), F.struct(-F.col("__n"), F.col("__v"))))
     return counts.groupBy(*[_c(b) for b in by]).agg(best.alias(name))
 
 
+def text_modes(df: DataFrame, cols: Sequence[str], prefix: str = "__m") -> DataFrame:
+    """One row with the mode of each text column, all from one table of value counts."""
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), _c(c).alias("value")) for i, c in enumerate(cols)]))
+    counts = df.select(each.alias("s")).select("s.*").dropna().groupBy("column", "value").agg(F.count("*").alias("n"))
+    best = counts.groupBy("column").agg(F.min_by("value", F.struct(-F.col("n"), "value")).alias("mode"))
+    return best.agg(*[F.max(F.when(F.col("column") == i, F.col("mode"))).alias(f"{prefix}{i}") for i in range(len(cols))])
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``by`` with NULL keys equal, keeping the keys of ``left`` once."""
     if not by:

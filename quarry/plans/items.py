@@ -12,6 +12,7 @@ from quarry.operators.order_stats import column_quantiles, modes, null_safe_join
 from quarry.operators.ranking import global_cumsum
 from quarry.operators.sampling import compare_sample, sample_slovin, train_test_split
 from quarry.plans.common import ITEMS_WITH_CATEGORY_SQL, items_with_category
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 SCALED_FEATURES = ["price_scaled", "freight_scaled", "total_scaled", "item_id_scaled"]
@@ -188,17 +189,21 @@ SELECT position, theoretical, sample, slope, intercept FROM t, f
 
 
 def price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles, mean, mode and variances of item price per English category."""
-    j = items_with_category(spark, data_dir)
-    g = j.groupBy("category").agg(
-        F.count("price").alias("n"), F.avg("price").alias("mean"),
-        F.var_pop("price").alias("var_pop"), F.var_samp("price").alias("var_samp"),
-    )
-    g = null_safe_join(g, column_quantiles(j, ["price"], [0.25, 0.5, 0.75], ["category"]).drop("column_name"), ["category"])
-    g = null_safe_join(g, modes(j, "price", ["category"]), ["category"])
-    return g.select(
-        "category", "n", "mean", F.col("q")[1].alias("median"), F.col("q")[0].alias("q1"), F.col("q")[2].alias("q3"),
-        "mode", "var_pop", "var_samp", stats.skew_direction(F.col("mean"), F.col("q")[1]).alias("skew_direction"),
+    """Exact quartiles, mean, mode and variances of item price per English category.
+
+    All follow from how often each price occurs in a category, so the tables are joined once.
+    """
+    by = ["category"]
+    counts = cut_lineage(items_with_category(spark, data_dir).groupBy("category", "price").agg(F.count("*").alias("times")).filter("price IS NOT NULL"))
+    total = lambda value: F.sum(value * F.col("times"))
+    means = counts.groupBy(by).agg(F.sum("times").alias("n"), (total(F.col("price")) / F.sum("times")).alias("mean"))
+    away = null_safe_join(counts, means, by)
+    spread = away.groupBy(by).agg(total((F.col("price") - F.col("mean")) * (F.col("price") - F.col("mean"))).alias("squares"))
+    g = null_safe_join(null_safe_join(means, spread, by), column_quantiles(counts, ["price"], [0.25, 0.5, 0.75], by, "times").drop("column_name"), by)
+    return null_safe_join(g, modes(counts, "price", by, times="times"), by).select(
+        "category", "n", "mean", F.col("q")[1].alias("median"), F.col("q")[0].alias("q1"), F.col("q")[2].alias("q3"), "mode",
+        (F.col("squares") / F.col("n")).alias("var_pop"), F.try_divide("squares", F.col("n") - 1).alias("var_samp"),
+        stats.skew_direction(F.col("mean"), F.col("q")[1]).alias("skew_direction"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clean, profile
-from quarry.session import new_output_dir
+from quarry.session import cut_lineage, new_output_dir
 from quarry.sources.tables import read_table
 
 PRODUCT_NUMERIC = [
@@ -81,7 +81,8 @@ def clean_products(spark: SparkSession, data_dir: str) -> str:
     Cleaning drops duplicates, then fills text with its mode and numbers with their median.
     """
     folder = new_output_dir(spark, "products_clean")
-    clean.impute_by_type(clean.drop_duplicates(read_table(spark, data_dir, "mkt_products"))).write.parquet(f"{folder}/products")
+    distinct = cut_lineage(clean.drop_duplicates(read_table(spark, data_dir, "mkt_products")))
+    clean.impute_by_type(distinct).write.parquet(f"{folder}/products")
     profile.profile_missing(spark.read.parquet(f"{folder}/products")).write.parquet(f"{folder}/missing")
     return folder
 
