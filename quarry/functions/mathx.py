@@ -66,6 +66,22 @@ def t_two_sided_p(t: Column, df: Column) -> Column:
     return F.when(t.isNotNull() & (df > 0) & ~F.isnan(t), regularized_beta(x, df / 2.0, F.lit(0.5)))
 
 
+def t_critical(p: float, df: Column) -> Column:
+    """The value that Student's t with ``df`` degrees of freedom exceeds with probability ``p`` < 0.5.
+
+    Found by halving an interval of t / (1 + t), for one result row at a time.
+    """
+    value = lambda part: part / (1.0 - part)
+
+    def halve(state: Column, _: Column) -> Column:
+        middle = (state["low"] + state["high"]) / 2.0
+        above = t_two_sided_p(value(middle), df) > 2 * p
+        return F.struct(F.when(above, middle).otherwise(state["low"]).alias("low"), F.when(above, state["high"]).otherwise(middle).alias("high"))
+
+    start = F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
+    return F.when(df > 0, F.aggregate(F.sequence(F.lit(1), F.lit(52)), start, halve, lambda state: value(state["low"])))
+
+
 def f_upper_p(f: Column, d1: Column, d2: Column) -> Column:
     """Upper-tail probability P(F > f) of Fisher's F with (d1, d2) degrees of freedom."""
     x = F.try_divide(d2.cast("double"), d2.cast("double") + d1.cast("double") * f.cast("double"))

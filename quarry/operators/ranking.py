@@ -204,20 +204,24 @@ def lag_in_group(
     return with_rows_before(df, sort, max(offsets), earlier)
 
 
-def global_cumsum(df: DataFrame, order: Sequence[Column | str], value: str, name: str = "cumsum") -> DataFrame:
-    """Running sum of ``value`` over the whole table in ``order`` (a total order).
+def running_sums(df: DataFrame, order: Sequence[Column | str], sums: dict[str, str]) -> DataFrame:
+    """Running sums over the whole table in ``order`` (a total order): ``sums`` names the column that each new one adds up.
 
-    Range partitions carry the rows; a per-partition total (one row each,
-    broadcast) gives the offset, and the running sum inside a partition is a
+    Range partitions carry the rows; per-partition totals (one row each,
+    broadcast) give the offsets, and the running sum inside a partition is a
     window keyed by the partition id, so each window task holds one range.
     """
     tagged = _ranged_and_tagged(df, order)
-    totals = tagged.groupBy(_PID).agg(F.sum(value).alias("__t"))
-    offsets = totals.select(
-        _PID,
-        F.sum("__t").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("__off"),
-    )
+    totals = tagged.groupBy(_PID).agg(*[F.sum(value).alias(f"__t{i}") for i, value in enumerate(sums.values())])
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, *[F.sum(f"__t{i}").over(before).alias(f"__off{i}") for i in range(len(sums))])
     within = Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.withColumn("__local", F.sum(value).over(within)).join(F.broadcast(offsets), _PID)
-    zero = F.lit(0).cast(df.schema[value].dataType)
-    return out.withColumn(name, F.coalesce(F.col("__off"), zero) + F.col("__local")).drop(_PID, _MID, "__off", "__local")
+    local = tagged.select("*", *[F.sum(value).over(within).alias(f"__local{i}") for i, value in enumerate(sums.values())])
+    added = {name: F.coalesce(F.col(f"__off{i}"), F.lit(0).cast(df.schema[value].dataType)) + F.col(f"__local{i}") for i, (name, value) in enumerate(sums.items())}
+    helpers = [f"__{kind}{i}" for kind in ("off", "local") for i in range(len(sums))]
+    return local.join(F.broadcast(offsets), _PID).withColumns(added).drop(_PID, _MID, *helpers)
+
+
+def global_cumsum(df: DataFrame, order: Sequence[Column | str], value: str, name: str = "cumsum") -> DataFrame:
+    """Running sum of ``value`` over the whole table in ``order`` (a total order)."""
+    return running_sums(df, order, {name: value})

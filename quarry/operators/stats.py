@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.mathx import f_upper_p, t_two_sided_p
+from quarry.functions.mathx import f_upper_p, t_critical, t_two_sided_p
 from quarry.operators.order_stats import column_quantiles, modes, null_safe_join
 
 
@@ -193,6 +193,33 @@ def ttest_columns(df: DataFrame, first: str, second: str, by: Sequence[str] = ()
     return mom.select(*by, "n_first", "n_second", "mean_first", "mean_second", t.alias("t"), dfree.alias("df"), p.alias("p_value"))
 
 
+def compare_columns(df: DataFrame, pairs: Sequence[tuple[str, str]], alpha: float = 0.05) -> DataFrame:
+    """Which columns differ in their means: one row for each of ``pairs``, after Bonferroni.
+
+    Columns: ``first``, ``second``, ``n_a``, ``n_b``, ``difference`` (second minus first), the pooled
+    ``t`` with ``p_value``, ``p_adjusted`` for the number of pairs, the range ``low`` to ``high`` of the
+    difference, and ``differs``. All pairs share one ``alpha``, so the ranges hold together with probability
+    1 - ``alpha``. From ``t`` on all is NULL where a column has fewer than two values or nothing varies.
+    NULLs don't count. One scan takes the moments of all columns.
+    """
+    columns = sorted({c for pair in pairs for c in pair})
+    moments = df.agg(*[F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"), F.var_samp(c).alias("var")).alias(c) for c in columns])
+    sides = F.array(*[F.struct(F.lit(a).alias("first"), F.lit(b).alias("second"), F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])
+    pair = moments.select(F.explode(sides).alias("pair")).select("pair.*").select("first", "second", "a.*", *[F.col(f"b.{m}").alias(f"{m}_b") for m in ("n", "mean", "var")])
+    t, dof, p = pooled_t(F.col("n_b"), F.col("mean_b"), F.col("var_b"), F.col("n"), F.col("mean"), F.col("var"))
+    tested = pair.select("*", (F.col("mean_b") - F.col("mean")).alias("difference"), F.when((F.col("n") > 1) & (F.col("n_b") > 1), t).alias("t"), dof.alias("dof"), p.alias("p"))
+    there = F.col("t").isNotNull()
+    adjusted = F.least(F.col("p") * len(pairs), F.lit(1.0))
+    spread = F.sqrt(((F.col("n") - 1) * F.col("var") + (F.col("n_b") - 1) * F.col("var_b")) / F.col("dof") * (1 / F.col("n") + 1 / F.col("n_b")))
+    reach = t_critical(alpha / len(pairs) / 2, F.col("dof")) * spread
+    return tested.select(
+        "first", "second", F.col("n").alias("n_a"), "n_b", "difference", "t",
+        *[F.when(there, value).alias(name) for name, value in {
+            "p_value": F.col("p"), "p_adjusted": adjusted, "low": F.col("difference") - reach, "high": F.col("difference") + reach, "differs": adjusted < alpha,
+        }.items()],
+    )
+
+
 def anova_oneway(df: DataFrame, value: str, group: str, by: Sequence[str] = (), alpha: float | None = 0.05) -> DataFrame:
     """One-way ANOVA: rows 'between' and 'within' with ss, df, ms, f, p_value.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +37,18 @@ def ab_two_arm_tests(spark: SparkSession, data_dir: str, alpha: float = 0.05) ->
     )
 
 
+def _three_arm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of the three-arm experiment without those whose variant1 is negative, which is invalid."""
+    t = read_table(spark, data_dir, "ab_trials").filter(F.col("experiment") == "trx_abc")
+    return t.filter(~F.coalesce(F.col("variant1") < 0, F.lit(False)))
+
+
 def ab_three_arm_anova(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """Drop rows with a negative variant1, melt the three arms, one-way ANOVA by arm."""
-    t = read_table(spark, data_dir, "ab_trials").filter(F.col("experiment") == "trx_abc")
-    valid = t.filter(~F.coalesce(F.col("variant1") < 0, F.lit(False)))
-    long = melt(valid, ["row_id"], ARMS, "arm", "value").filter(F.col("value").isNotNull())
+    long = melt(_three_arm_rows(spark, data_dir), ["row_id"], ARMS, "arm", "value").filter(F.col("value").isNotNull())
     return stats.anova_oneway(long, "value", "arm", alpha=alpha)
+
+
+def ab_arm_comparisons(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Each two arms of the three-arm experiment: their difference, its range, and whether it stands out."""
+    return stats.compare_columns(_three_arm_rows(spark, data_dir), list(combinations(ARMS, 2)), alpha).withColumnsRenamed({"first": "arm_a", "second": "arm_b"})

@@ -17,6 +17,8 @@ MODULES = [
     "quarry.plans.churn",
     "quarry.plans.experiments",
     "quarry.plans.reports",
+    "quarry.plans.merchandise",
+    "quarry.plans.integrity",
 ]
 
 
