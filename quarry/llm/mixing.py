@@ -1,16 +1,19 @@
 """Mix documents so that domains reach target shares of the tokens.
 
 A document may belong to several domains in part. A classifier fitted on a labelled
-table gives each document's share in each domain. Each domain gets a rate, how often its
-documents should appear, and a document appears as often as its shares say. The domain
-with the largest target always has rate 1, so its documents stay as they are.
-
-A small share is only the classifier's doubt. It counts as tokens of that domain, but the
-domain's rate does not apply to it: otherwise a domain that should vanish, or that hardly
-occurs, would drop or repeat documents that plainly belong elsewhere.
-
-The expected tokens are linear in the domains' rates, so one sum over a narrow table is
-enough to find them.
+table gives each document's share in each domain. Every document then gets a rate, how
+often it should appear: the rates are those for which the expected tokens of the domains
+come closest to their targets by least squares, found by projected gradient steps from 1.
+
+The domain with the largest target is the yardstick: its tokens say how many the others
+should have, and they pull at no rate, so its documents stay as they are. A document can
+lose at most the part of it that belongs to other domains. A small share is only the
+classifier's doubt. It counts as tokens of that domain, but the domain doesn't pull at the
+document: otherwise a domain that should vanish, or that hardly occurs, would drop or repeat
+documents that plainly belong elsewhere.
+
+Each step is one sum over a narrow table of shares. A rate follows from the document's own
+shares and the steps so far, a few numbers each, so rates are never gathered or stored.
 """
 
 from __future__ import annotations
@@ -24,17 +27,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import pieces, split_words
+from quarry.llm.expressions import let
 from quarry.llm.text_features import choose_terms, document_statistics, labelled_sample, presence, terms
 from quarry.session import cut_lineage
 
 #: Labelled documents that the classifier is fitted on, at most.
 MOST_ROWS = 12_000
 MOST_TERMS, FIT_STEPS, FIT_RATE, DECAY = 512, 300, 0.05, 0.0002
-MOST_STEPS = 100
+#: Gradient steps at most, and the miss in a domain's share of the tokens that ends them.
+MOST_STEPS, CLOSE = 40, 0.00001
 #: A document belongs to a domain from this share on.
 LEAST_SHARE = 0.05
-#: Pull of the rates towards 1. The shares of the tokens miss their targets by about this much at most.
-PULL = 0.0001
 
 
 class Domains(NamedTuple):
@@ -102,51 +105,47 @@ def _belongs(k: int) -> Column:
     return F.when(share >= LEAST_SHARE, share).otherwise(0.0)
 
 
-def _rate(rates: np.ndarray) -> Column:
-    return F.greatest(sum((_belongs(k) * float(rate - 1) for k, rate in enumerate(rates) if rate != 1), F.lit(1.0)), F.lit(0.0))
+def _least(others: list[int]) -> Column:
+    """The part of a document that the main domain can't lose."""
+    return F.greatest(sum((-_belongs(k) for k in others), F.lit(1.0)), F.lit(0.0))
 
 
-def fit_rates(placed: DataFrame, targets: list[float]) -> np.ndarray:
-    """Rates of zero or more for the domains that bring their shares of the tokens close to ``targets``."""
-    n, wanted = len(targets), np.array(targets) / sum(targets)
-    own = lambda k: F.col("n_tokens") * F.col("shares")[k]
-    sums = placed.agg(*[F.sum(own(k)).alias(f"t{k}") for k in range(n)], *[F.sum(own(i) * _belongs(j)).alias(f"m{i}_{j}") for i in range(n) for j in range(n)])
-    sums = np.array([x or 0.0 for x in sums.first()])
-    total = max(sums[:n].sum(), 1.0)
-    return solve_rates(sums[:n] / total, sums[n:].reshape(n, n) / total, wanted)
+def _rate(steps: list[list[float]], others: list[int]) -> Column:
+    """A document's rate after ``steps``; each holds how far a document moves that belongs to a domain in full."""
+    if not steps:
+        return F.lit(1.0)
+    own = F.struct(_least(others).alias("least"), *[_belongs(k).alias(f"b{k}") for k in others])
+    taken = F.array(*[F.struct(*[F.lit(float(x)).alias(f"s{k}") for k, x in zip(others, step)]) for step in steps])
+    move = lambda x: lambda rate, step: F.greatest(sum((x[f"b{k}"] * step[f"s{k}"] for k in others), rate), x["least"])
+    return let(own, lambda x: F.aggregate(taken, F.lit(1.0), move(x)))
 
 
-def solve_rates(tokens: np.ndarray, moved: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Rates by least squares, where ``moved[i, j]`` are tokens of domain i that follow the rate of domain j.
+def fit_rates(placed: DataFrame, targets: list[float]) -> Column:
+    """The rate of each row of ``placed`` that brings the domains' shares of the tokens close to ``targets``.
 
-    Only steps that lower the error are taken. The largest domain takes what is left of
-    the tokens, so its own error is not counted.
+    A step follows the gradient of each domain's squared miss in tokens, divided by its curvature over the
+    documents that can still move. A domain that no document belongs to stays as it is.
     """
-    others = np.arange(len(wanted)) != wanted.argmax()
-    pull = np.sqrt(PULL * moved.diagonal()[others])
-    rates = np.ones(len(wanted))
-
-    def errors(rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        now = tokens + moved @ (rates - 1)
-        total = max(now.sum(), 1e-12)
-        slope = moved / total - np.outer(now, moved.sum(axis=0)) / total**2
-        return np.append((now / total - wanted)[others], pull * (rates - 1)[others]), np.vstack([slope[others][:, others], np.diag(pull)])
-
-    error, slope = errors(rates)
-    for _ in range(MOST_STEPS):
-        free = (pull > 0) & ((rates[others] > 0) | (slope.T @ error < 0))
-        step = np.zeros(len(pull))
-        step[free] = np.linalg.lstsq(slope[:, free], error, rcond=None)[0]
-        for part in 0.5 ** np.arange(20):
-            trial = rates.copy()
-            trial[others] = np.maximum(rates[others] - part * step, 0)
-            after, after_slope = errors(trial)
-            if after @ after < (1 - 1e-9) * (error @ error):
-                break
-        else:
+    wanted = np.array(targets, float) / sum(targets)
+    main = int(wanted.argmax())
+    others = [k for k in range(len(wanted)) if k != main]
+    steps: list[list[float]] = []
+    while others and len(steps) < MOST_STEPS:
+        rated = placed.select("n_tokens", "shares", _rate(steps, others).alias("rate"))
+        weight = lambda k: F.col("n_tokens") * _belongs(k) * _belongs(k)
+        loose = F.col("rate") > _least(others)
+        sums = rated.agg(
+            *[F.sum(F.col("n_tokens") * F.col("rate") * F.col("shares")[k]) for k in range(len(wanted))],
+            *[F.sum(weight(k)) for k in others], *[F.sum(F.when(loose, weight(k))) for k in others],
+        ).first()
+        now, all_, free = np.split(np.array([x or 0.0 for x in sums]), [len(wanted), len(wanted) + len(others)])
+        miss = (now - wanted * now[main] / wanted[main])[others]
+        curvature = np.where(miss > 0, free, all_)  # at the least rate a document can only rise
+        open_ = (curvature > 0) & (np.abs(miss) > CLOSE * now.sum())
+        if not open_.any():
             break
-        rates, error, slope = trial, after, after_slope
-    return rates
+        steps.append([-m / c / open_.sum() if moves else 0.0 for m, c, moves in zip(miss, curvature, open_)])
+    return _rate(steps, others)
 
 
 def mix_documents(docs: DataFrame, model: Domains, targets: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,9 +164,8 @@ def mix_documents(docs: DataFrame, model: Domains, targets: dict[str, float], do
 
 def choose_copies(placed: DataFrame, targets: list[float]) -> DataFrame:
     """Add ``rate`` and ``copies`` to documents with ``n_tokens`` and ``shares``."""
-    rate = _rate(fit_rates(placed, targets))
     chance = F.pmod(F.xxhash64("doc_id", "content", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    return placed.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return placed.withColumn("rate", fit_rates(placed, targets)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def apply_mix(docs: DataFrame, mixed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
