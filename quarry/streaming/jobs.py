@@ -18,11 +18,11 @@ from quarry.sources.tables import read_table, table_schema
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``name*.parquet``) from ``folder``."""
-    reader = spark.readStream.schema(table_schema(name)).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` from ``folder``: each ``name*.parquet`` there is a file or a folder of files."""
+    reader = spark.readStream.schema(table_schema(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run(query_writer, available_now: bool = True):

@@ -31,6 +31,11 @@ def _stage(files: list[str], folder: str) -> None:
         os.link(f, os.path.join(folder, os.path.basename(f)))
 
 
+def _exact(df):
+    """Columns with sums of doubles rounded, as these depend on the order of rows in the last digits."""
+    return [F.round(c, 4).alias(c) if kind == "double" else F.col(c) for c, kind in df.dtypes]
+
+
 def _sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
@@ -86,6 +91,20 @@ def test_daily_status_stream_counts_late_rows_once(spark, sf001, scratch):
     assert got.agg(F.sum("orders")).collect()[0][0] == read_table(spark, sf001, "mkt_orders").count()
 
 
+@pytest.mark.parametrize("job, tables", [
+    (jobs.retail_stream_ingest, ["retail_lines"]),
+])
+def test_streams_read_tables_kept_as_folders(spark, sf001, scratch, job, tables):
+    inbox = os.path.join(scratch, "inbox")
+    for name in tables:
+        folder = os.path.join(inbox, f"{name}.parquet")
+        os.makedirs(folder)
+        for i, path in enumerate(_split_files(sf001, name, scratch, 3)):
+            os.link(path, os.path.join(folder, f"part-{i}.parquet"))
+    rows = job(spark, inbox)
+    assert _sorted_rows(rows.select(*_exact(rows))) == _sorted_rows(job(spark, sf001).select(*_exact(rows)))
+
+
 def test_ingest_rerun_replaces_output(spark, sf001, scratch):
     first = _sorted_rows(ingest.ingest_marketplace(spark, sf001, scratch, database="ingest_test"))
     second = _sorted_rows(ingest.ingest_marketplace(spark, sf001, scratch, database="ingest_test"))
