@@ -95,6 +95,7 @@ def test_daily_status_stream_counts_late_rows_once(spark, sf001, scratch):
     (jobs.retail_stream_ingest, ["retail_lines"]),
     (jobs.stream_daily_order_status, ["mkt_orders"]),
     (jobs.stream_monthly_item_revenue, ["mkt_order_items", "mkt_orders"]),
+    (jobs.stream_rental_customer_totals, ["rental_payments"]),
 ])
 def test_streams_read_tables_kept_as_folders(spark, sf001, scratch, job, tables):
     inbox = os.path.join(scratch, "inbox")
