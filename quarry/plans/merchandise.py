@@ -134,7 +134,8 @@ def recommend_products(purchases: DataFrame, customer: str, product: str, k: int
     Two products are similar if the same customers buy both: the number of these customers by the
     root of the product of each one's own number. A product's score is the sum of its similarities to all that the
     customer has bought. Both steps are products of sparse matrices, so every purchase counts and
-    a customer who has bought everything is no special case. Ties go by product. Rows with NULLs don't count.
+    a customer who has bought everything is no special case. Scores are rounded to 9 decimals, and ties go by product.
+    Rows with NULLs don't count.
     """
     bought = cut_lineage(purchases.select(F.col(customer).alias("customer"), F.col(product).alias("product")).dropna().distinct())
     customers = global_position(bought.select("customer").distinct(), ["customer"], "row")
@@ -144,8 +145,8 @@ def recommend_products(purchases: DataFrame, customer: str, product: str, k: int
     # Each purchase weighs one by the root of the product's buyers; the product with its transpose is the similarity.
     scaled = cells.select("row", "column", (1 / F.sqrt("buyers")).alias("value"))
     similar = cut_lineage(matrix_product(scaled.select(F.col("column").alias("row"), F.col("row").alias("column"), "value"), scaled))
-    scores = matrix_product(cells.select("row", "column", F.lit(1.0).alias("value")), similar)
-    new = scores.join(cells, ["row", "column"], "left_anti").withColumn("score", F.round("value", 9)).where("score > 0")
+    one = cells.select("row", "column", F.lit(1.0).alias("value"))
+    new = matrix_product(one, similar, best=k, without=one).withColumnRenamed("value", "score")
     best = top_k_per_group(new, ["row"], [F.desc("score"), F.asc("column")], k)
     return best.join(customers, "row").join(products, "column").select("customer", F.col("rank").cast("int").alias("rank"), "product", "score")
 

@@ -32,6 +32,21 @@ def test_matrix_product(spark, rows, inner, columns):
     assert (got == a @ b).all()
 
 
+def test_best_entries_of_a_matrix_product(spark):
+    r = np.random.default_rng(2)
+    rows, inner, columns = 3, 700, 1100
+    a, b, known = (np.where(r.random(shape) < share, r.integers(1, 3, shape), 0) for shape, share in (((rows, inner), 0.1), ((inner, columns), 0.1), ((rows, columns), 0.3)))
+    place = np.array([0, 600, 20_000])  # far apart, so that tasks share no row
+    table = lambda m, at: spark.createDataFrame([(int(at[i]), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))], "row long, column long, value double")
+    got = matrices.matrix_product(table(a, place), table(b, range(inner)), best=4, without=table(known, place)).collect()
+    # Instead of all columns, each row keeps four for each of the three tiles that it crosses.
+    assert len(got) == rows * 4 * 3
+    for i, row in enumerate(place):
+        product = np.where(known[i] > 0, 0, a[i] @ b)
+        want = sorted((-v, j) for j, v in enumerate(product) if v)[:4]
+        assert sorted((-x.value, x.column) for x in got if x.row == row)[:4] == want
+
+
 def test_critical_values_of_student(spark):
     got = spark.createDataFrame([(1,), (10,), (1000,), (0,)], "df long").select(t_critical(0.025, F.col("df"))).collect()
     assert [x[0] for x in got] == [pytest.approx(12.706204736, rel=1e-8), pytest.approx(2.228138852, rel=1e-8), pytest.approx(1.962339081, rel=1e-8), None]
